@@ -1,0 +1,26 @@
+"""Join helpers: size-checked broadcast, zone attachment and key alignment."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound under which a side is broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is
+    returned as it is, so the join falls back to a shuffle join and
+    adaptive execution may still pick a broadcast at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``left`` to a side that is normally small, broadcasting it after a size check."""
+    return left.join(broadcast_if_small(right, max_rows), on=on, how=how)
