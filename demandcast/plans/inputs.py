@@ -56,9 +56,14 @@ def condition_columns(weather: DataFrame) -> list[str]:
             and c != "weather_description"]
 
 
-def feature_table(spark: SparkSession, source_dir: str, fill: str = "zone") -> DataFrame:
-    """The feature table: panel joined to one weather row per hour, windows, then the gap fill."""
+def feature_bundle(spark: SparkSession, source_dir: str, fill: str = "zone") -> tuple[DataFrame, list[str]]:
+    """The feature table and the names of its condition flags."""
     weather = hourly_weather(spark, source_dir)
     conditions = condition_columns(weather)
     one_per_hour = cleaning.one_weather_row_per_hour(weather)
-    return features.build_features(panel(spark, source_dir), one_per_hour, conditions, fill=fill)
+    return features.build_features(panel(spark, source_dir), one_per_hour, conditions, fill=fill), conditions
+
+
+def feature_table(spark: SparkSession, source_dir: str, fill: str = "zone") -> DataFrame:
+    """The feature table: panel joined to one weather row per hour, windows, then the gap fill."""
+    return feature_bundle(spark, source_dir, fill)[0]
