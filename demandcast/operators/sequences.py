@@ -25,13 +25,16 @@ def value_array(names: list[str], source=feature) -> Column:
 
 
 def nowcast_windows(features: DataFrame, inputs: list[str] = NOWCAST_INPUTS, L: int = 24, H: int = 24,
-                    target: str = "demand", source=feature) -> DataFrame:
-    """One window per zone and row i with L <= i <= n - H: the L rows up to i and the next H targets."""
+                    target: str = "demand", source=feature, carry: list[str] = ()) -> DataFrame:
+    """One window per zone and row i with L <= i <= n - H: the L rows up to i and the next H targets.
+
+    ``carry`` names columns of row i to keep beside the window.
+    """
     w = Window.partitionBy("zone_id").orderBy("hour")
-    rows = features.select("zone_id", "hour", value_array(inputs, source).alias("_v"),
+    rows = features.select("zone_id", "hour", *carry, value_array(inputs, source).alias("_v"),
                            source(target).cast("double").alias("_t"))
     out = rows.select(
-        "zone_id", F.col("hour").alias("end_hour"),
+        "zone_id", F.col("hour").alias("end_hour"), *carry,
         F.collect_list("_v").over(w.rowsBetween(1 - L, 0)).alias("inputs"),
         F.collect_list("_t").over(w.rowsBetween(1, H)).alias("target"),
     )
@@ -40,18 +43,20 @@ def nowcast_windows(features: DataFrame, inputs: list[str] = NOWCAST_INPUTS, L:
 
 def covariate_windows(features: DataFrame, covariates: list[str] = COVARIATES, L: int = 24, H: int = 24,
                       stride: int = 1, target: str = "demand", source=feature,
-                      require: bool = True) -> DataFrame:
+                      require: bool = True, by: list[str] = ("zone_id",)) -> DataFrame:
     """Windows starting at 0-based rows s = 0, stride, ... while s + L + H <= n.
 
     ``past`` holds rows s..s+L-1, ``future`` rows s+L..s+L+H-1 (covariates),
     ``target`` the demand of the future rows and ``static`` the zone id.
-    With ``require`` an empty result is an error.
+    With ``require`` an empty result is an error. ``by`` lists the keys
+    windows may not cross (the zone, and for example a split label).
     """
-    w = Window.partitionBy("zone_id").orderBy("hour")
-    rows = features.select("zone_id", "hour", value_array(covariates, source).alias("_v"),
+    w = Window.partitionBy(*by).orderBy("hour")
+    extra = [c for c in by if c != "zone_id"]
+    rows = features.select("zone_id", "hour", *extra, value_array(covariates, source).alias("_v"),
                            source(target).cast("double").alias("_t"))
     out = rows.select(
-        "zone_id", F.col("hour").alias("start_hour"),
+        "zone_id", F.col("hour").alias("start_hour"), *extra,
         (F.row_number().over(w) - 1).alias("_s"),
         F.collect_list("_v").over(w.rowsBetween(0, L - 1)).alias("past"),
         F.collect_list("_v").over(w.rowsBetween(L, L + H - 1)).alias("future"),
