@@ -332,7 +332,12 @@ def predict_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate, route and answer every request; errors stay in the output with null demand."""
     cal_model, _ = cal.load(spark, calendar_bundle(spark, source_dir))
     meta, scaler = nc.load(spark, nowcast_bundle(spark, source_dir))
-    raw = inputs.raw(spark, source_dir, "forecast_requests").dropDuplicates(["request_id"])
+    return answer_requests(inputs.raw(spark, source_dir, "forecast_requests"), cal_model, meta, scaler)
+
+
+def answer_requests(requests: DataFrame, cal_model, meta: dict, scaler) -> DataFrame:
+    """Answers for a table of requests with loaded models; a bad row gets an error, never a failure."""
+    raw = requests.dropDuplicates(["request_id"])
     valid = req.validate_requests(raw)
     routed = req.route_requests(valid.where(F.col("error").isNull())).select("request_id", "route")
     base = raw.select("request_id", "timestamp", "historical_features").join(valid, "request_id").join(
