@@ -22,7 +22,10 @@ def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPA
                        time_col: str = "tpep_pickup_datetime", zone_col: str = "PULocationID") -> DataFrame:
     """One row per (zone_id, hour) with at least one trip in ``[start, end]``.
 
-    ``demand`` and ``trip_count`` count non-null vendors; the holiday flag is
+    ``demand`` and ``trip_count`` count non-null vendors. ``unique_vendors``
+    is the size of the vendor set, which combines map-side like the other
+    aggregates, so the trips cross the network in one shuffle instead of
+    the two a distinct count plans. The holiday flag is
     derived from the hour after aggregating, so it costs one expression per
     panel row, not per trip. The filter is on the raw pickup time so it
     reaches the Parquet scan.
@@ -35,7 +38,7 @@ def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPA
                     F.col("trip_distance").alias("distance")))
     agg = kept.groupBy("zone_id", "hour").agg(
         F.count("vendor").alias("demand"),
-        F.count_distinct("vendor").alias("unique_vendors"),
+        F.size(F.collect_set("vendor")).cast("bigint").alias("unique_vendors"),
         F.avg("distance").alias("avg_distance"),
         F.coalesce(F.sum("distance"), F.lit(0.0)).alias("total_distance"),
     )
