@@ -1,11 +1,8 @@
 """Structured Streaming jobs: trip ingest, the live demand panel, recent demand features and request answers.
 
-Every stream reads files with a fixed schema, keeps its progress in a
-checkpoint under the shared folder and writes through ``foreachBatch``
-into one folder per batch id, overwritten when a batch is replayed. A
-restart after a failure therefore neither loses nor doubles rows. Tables
-whose rows are revised (the panel and its features) are read back as the
-latest version of each key.
+The jobs are built from ``demandcast.streaming.core``: file streams with
+fixed schemas, checkpoints under the shared folder and idempotent
+per-batch sinks.
 """
 
 from __future__ import annotations
@@ -14,64 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.holidays import holiday_flag
-from demandcast.operators import cleaning
-from demandcast.operators.features import zone_window
-from demandcast.plans import inputs
 from demandcast.session import fresh_path, use_utc
 from demandcast.sources import schemas
-from demandcast.sources.readers import canonical_trip_columns
-
-RECENT_COLUMNS = ["demand_lag_1h", "demand_lag_24h", "demand_lag_168h", "demand_rolling_mean_24h",
-                  "demand_rolling_std_24h", "demand_change_1h"]
-
-
-def stream_glob(source_dir: str, name: str) -> str:
-    """Files of table ``name`` as they arrive: the table file and any later files named after it."""
-    return f"{source_dir.rstrip('/')}/{name}*.parquet"
-
-
-def _trip_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
-    """Both trip layouts as one stream of files, each with its own fixed schema, matched by name."""
-    def one(name, schema):
-        s = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-             .parquet(stream_glob(source_dir, name)))
-        return canonical_trip_columns(s).select(*[F.col(c).cast(t) for c, t in _UNION_TYPES])
-    return one("trip_records", schemas.TRIP_RECORDS).unionByName(one("trip_backfill", schemas.TRIP_BACKFILL))
-
-
-_UNION_TYPES = [(f.name, "bigint" if f.dataType.typeName() in ("integer", "long") else f.dataType.simpleString())
-                for f in schemas.TRIP_RECORDS.fields]
-_UNION_TYPES = [(c, "double" if c == "passenger_count" else t) for c, t in _UNION_TYPES]
-
-
-def _batch_writer(base: str, fmt: str = "parquet"):
-    """Write each micro-batch to its own folder, replacing it when the batch is replayed."""
-    def write(df: DataFrame, batch_id: int, sub: str = "") -> None:
-        target = f"{base}{sub}/batch_id={batch_id}"
-        df.write.mode("overwrite").format(fmt).save(target)
-    return write
-
-
-def run_available(query_builder, checkpoint: str):
-    """Run a stream over all available input, then stop; progress is kept in ``checkpoint``."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
-
-
-def ingest_trips(spark: SparkSession, source_dir: str, clean_path: str, reject_path: str, checkpoint: str):
-    """Stream the trip files into the cleaned trip table and its quarantine."""
-    clean_write = _batch_writer(clean_path)
-    reject_write = _batch_writer(reject_path)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        clean_write(cleaning.clean_trip_rows(batch), batch_id)
-        reject_write(cleaning.trip_rejects(batch), batch_id)
-        batch.unpersist()
-
-    run_available(_trip_stream(spark, source_dir).writeStream.foreachBatch(each), checkpoint)
-
+from demandcast.streaming.core import (
+    RECENT_COLUMNS, batch_writer, ingest_trips, latest_by_key, panel_stream, recent_features, run_available,
+    stream_glob,
+)
 
 def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest arriving trip files as a stream; returns the cleaned trip table."""
@@ -81,30 +26,6 @@ def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/clean").drop("batch_id")
 
 
-def panel_stream(trips: DataFrame, start: str = inputs.SPAN_START, end: str = inputs.SPAN_END) -> DataFrame:
-    """Streaming hourly panel; state holds one entry per (zone, hour) of the span, so it is bounded.
-
-    No watermark: rows may arrive years late and none inside the span may
-    be dropped. Distinct vendors are exact, as the size of the vendor set.
-    """
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    t = F.col("tpep_pickup_datetime")
-    kept = trips.where((t >= lo) & (t <= hi) & F.col("PULocationID").isNotNull()).select(
-        F.col("PULocationID").cast("int").alias("zone_id"), F.date_trunc("hour", t).alias("hour"),
-        "VendorID", "trip_distance")
-    return kept.groupBy("zone_id", "hour").agg(
-        F.count("VendorID").alias("demand"), F.size(F.collect_set("VendorID")).cast("bigint").alias("unique_vendors"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.coalesce(F.sum("trip_distance"), F.lit(0.0)).alias("total_distance"))
-
-
-def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest batch."""
-    others = [c for c in df.columns if c not in keys and c != "batch_id"]
-    best = F.max_by(F.struct(*others), F.col("batch_id")).alias("r")
-    return df.groupBy(*keys).agg(best).select(*keys, "r.*")
-
-
 def _finish_panel(df: DataFrame) -> DataFrame:
     return df.select("zone_id", "hour", "demand", F.col("demand").alias("trip_count"), "unique_vendors",
                      "avg_distance", "total_distance", holiday_flag("hour").alias("is_holiday"))
@@ -116,7 +37,7 @@ def stream_hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream_panel")
     ingest_trips(spark, source_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_ingest_checkpoint")
     clean = spark.readStream.schema(_clean_schema(spark, f"{root}/clean")).parquet(f"{root}/clean")
-    write = _batch_writer(f"{root}/panel_updates")
+    write = batch_writer(f"{root}/panel_updates")
     run_available(panel_stream(clean).writeStream.outputMode("update").foreachBatch(write),
                   f"{root}/_panel_checkpoint")
     return _finish_panel(latest_by_key(spark.read.parquet(f"{root}/panel_updates"), ["zone_id", "hour"]))
@@ -126,21 +47,6 @@ def _clean_schema(spark: SparkSession, path: str):
     return spark.read.parquet(path).drop("batch_id").schema
 
 
-def recent_features(panel: DataFrame) -> DataFrame:
-    """The six short-range demand features from a zone's rows in hour order, before any fill."""
-    w = zone_window()
-    w24 = w.rowsBetween(-23, 0)
-    d = F.col("demand")
-    lag1 = F.lag(d, 1).over(w).cast("double")
-    return panel.select(
-        "zone_id", "hour", "demand", lag1.alias("demand_lag_1h"),
-        F.lag(d, 24).over(w).cast("double").alias("demand_lag_24h"),
-        F.lag(d, 168).over(w).cast("double").alias("demand_lag_168h"),
-        F.avg(d).over(w24).alias("demand_rolling_mean_24h"),
-        F.stddev_samp(d).over(w24).alias("demand_rolling_std_24h"),
-        (d - lag1).alias("demand_change_1h"))
-
-
 def stream_recent_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six demand features of every panel row, kept current as panel rows arrive.
 
@@ -155,10 +61,10 @@ def stream_recent_features(spark: SparkSession, source_dir: str) -> DataFrame:
     ingest_trips(spark, source_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_ingest_checkpoint")
     clean = spark.readStream.schema(_clean_schema(spark, f"{root}/clean")).parquet(f"{root}/clean")
     run_available(panel_stream(clean).writeStream.outputMode("update")
-                  .foreachBatch(_batch_writer(f"{root}/panel_updates")), f"{root}/_panel_checkpoint")
+                  .foreachBatch(batch_writer(f"{root}/panel_updates")), f"{root}/_panel_checkpoint")
     updates_path = f"{root}/panel_updates"
     schema = spark.read.parquet(updates_path).schema
-    write = _batch_writer(f"{root}/feature_updates")
+    write = batch_writer(f"{root}/feature_updates")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         touched = batch.groupBy("zone_id").agg(F.min("hour").alias("_from"))
@@ -187,7 +93,7 @@ def stream_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     meta, scaler = nc.load(spark, model_plans.nowcast_bundle(spark, source_dir))
     root = fresh_path(spark, "stream_answers")
     answers = f"{root}/answers"
-    write = _batch_writer(answers)
+    write = batch_writer(answers)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = batch
