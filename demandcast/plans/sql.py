@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that tests run in DuckDB beside each job.
+"""Shared pieces of the check SQL that tests run in DuckDB beside each job.
 
 Each job module holds its own SQL constant; these helpers only spell out
 rules that several of them repeat, such as the holiday calendar.
