@@ -89,25 +89,49 @@ def sketch(docs: DataFrame, words_in_shingle: int) -> DataFrame:
         of, "doc_id long, key_a long, key_b long, n_shingles long, set_a long, set_b long, posts array<long>")
 
 
-def posting_groups(sets: DataFrame) -> DataFrame:
+def posting_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Groups in which every candidate pair of sets meets: ``pivot, node``.
 
-    The members of each list are grouped under the one among them with the most
-    frequent pairs, which in a group of near copies is the most typical. Lists
-    of the same copies share that pivot, so a group counts once and not once
-    for every coordinate.
+    Lists are kept apart by size: sets that are similar enough lie in the same
+    or in neighbouring size bands, so each set is posted for its own band and
+    the one below. The members of a list are grouped under the one among them
+    with the most frequent pairs, which in a group of near copies is the most
+    typical. Lists of the same copies share that pivot, so a group counts once
+    and not once for every coordinate. Of groups that fit into one block, only
+    sets that agree with another one in ``LEAST_MATCHES`` coordinates go on.
     """
-    posted = sets.select("node", F.explode("posts").alias("post"))
+    spark = sets.sparkSession
+    posted = sets.select("node", "n_shingles", F.explode("posts").alias("post"))
     frequent = posted.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     by_node = Window.partitionBy("node")
+    band = F.floor(F.log("n_shingles") / (1.0001 * np.log(100 / percent)))
     listed = materialize(
         posted.join(frequent, "post")
         .withColumn("place", F.row_number().over(by_node.orderBy(F.desc("n"), "post")))
         .withColumn("typical", F.sum("n").over(by_node))
-        .where(F.col("place") >= LEAST_MATCHES).select("post", "node", "typical"), sets.sparkSession, "postings")
-    pivots = (listed.groupBy("post").agg(F.max(F.struct("typical", "node")).alias("top"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("post", F.col("top.node").alias("pivot")))
-    return listed.join(pivots, "post").select("pivot", "node").distinct()
+        .where(F.col("place") >= LEAST_MATCHES)
+        .select("post", "node", "typical", F.explode(F.array(band, band - 1)).alias("band")), spark, "postings")
+    pivots = (listed.groupBy("post", "band")
+              .agg(F.max(F.struct("typical", "node")).alias("top"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("post", "band", F.col("top.node").alias("pivot")))
+    groups = materialize(listed.join(pivots, ["post", "band"]).select("pivot", "node").distinct(), spark, "meetings")
+    pairs = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.max(
+        F.when(F.col("node") != F.col("pivot"), F.col("node"))).alias("other"))
+    mine, its = (sets.select(F.col("node").alias(k), F.col("posts").alias(f"{k}_posts")) for k in ("pivot", "other"))
+    alone = (pairs.where("n = 2").join(mine, "pivot").join(its, "other")
+             .where(F.size(F.array_intersect("pivot_posts", "other_posts")) < LEAST_MATCHES).select("pivot"))
+
+    def matching(rows: pd.DataFrame) -> pd.DataFrame:
+        posts = np.stack(rows["posts"])
+        agree = sum((posts[:, None, k] == posts[None, :, k]).astype(np.int8) for k in range(COORDINATES))
+        np.fill_diagonal(agree, 0)
+        return rows.loc[agree.max(1) >= LEAST_MATCHES, ["pivot", "node"]]
+
+    sized = groups.join(pairs.select("pivot", "n"), "pivot")
+    few = (sized.where(F.col("n").between(3, BLOCK)).join(sets.select("node", "posts"), "node")
+           .select("pivot", "node", "posts").groupBy("pivot").applyInPandas(matching, "pivot long, node long"))
+    rest = sized.where((F.col("n") == 2) | (F.col("n") > BLOCK)).join(alone, "pivot", "left_anti")
+    return rest.select("pivot", "node").union(few)
 
 
 def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -174,9 +198,9 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
     sets = materialize(
         sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("key_a", "key_b")).alias("key"),
-             F.first("posts").alias("posts"))
+             F.first("posts").alias("posts"), F.first("n_shingles").alias("n_shingles"))
         .withColumn("node", F.monotonically_increasing_id()), spark, "shingle-sets")
-    groups = materialize(posting_groups(sets), spark, "posting-groups")
+    groups = materialize(posting_groups(sets, percent), spark, "posting-groups")
     needed = groups.select("node").distinct().join(sets, "node").select("node", "key.key_a", "key.key_b")
 
     def elements_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,12 +210,13 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
                 shingle_set(t, words_in_shingle, hashes).view(np.int64) for t in b["text"]]})
 
     elements = materialize(
-        docs.select("text", *row_keys()).join(needed, ["key_a", "key_b"]).select("node", "text")
-        .mapInPandas(elements_of, "node long, elements array<long>"), spark, "set-elements").dropDuplicates(["node"])
+        docs.select("text", *row_keys()).join(needed, ["key_a", "key_b"])
+        .dropDuplicates(["key_a", "key_b", "node"]).select("node", "text")
+        .mapInPandas(elements_of, "node long, elements array<long>"), spark, "set-elements")
     blocks = groups.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = groups.join(blocks, "pivot").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    pivots = blocks.select("pivot", F.col("pivot").alias("node"), every)
+    pivots = blocks.where("blocks > 1").select("pivot", F.col("pivot").alias("node"), every)
     cells = dealt.select("pivot", "node", "block").union(pivots).withColumn("component", F.col("node"))
     labels = connected_components(find_links(cells, elements, percent))
 
