@@ -60,12 +60,13 @@ def training_time(share: Column, schedule: Column) -> Column:
     quadratic in between and is inverted in closed form.
     """
     steps = F.size(schedule) - 1
-    areas = F.transform(F.sequence(F.lit(1), steps), lambda i: (F.get(schedule, i - 1) + F.get(schedule, i)) / 2)
-    total = F.aggregate(areas, F.lit(0.0), lambda a, x: a + x)
+    areas = F.transform(F.sequence(F.lit(0), steps - 1), lambda i: F.struct(
+        i.alias("k"), ((F.get(schedule, i) + F.get(schedule, i + 1)) / 2).alias("area")))
+    total = F.aggregate(areas, F.lit(0.0), lambda a, x: a + x["area"])
     start = F.struct(F.lit(0).alias("k"), (share * total).alias("left"))
     found = F.aggregate(areas, start, lambda a, x: F.when(
-        (a["left"] > x) & (a["k"] + 1 < steps),
-        F.struct((a["k"] + 1).alias("k"), (a["left"] - x).alias("left"))).otherwise(a), lambda a: F.struct(
+        (a["k"] == x["k"]) & (a["left"] > x["area"]) & (a["k"] + 1 < steps),
+        F.struct((a["k"] + 1).alias("k"), (a["left"] - x["area"]).alias("left"))).otherwise(a), lambda a: F.struct(
             a["k"].alias("k"), a["left"].alias("left"), F.get(schedule, a["k"]).alias("from"),
             F.get(schedule, a["k"] + 1).alias("to")))
     return F.aggregate(F.array(found), F.lit(0.0), lambda _, s: (s["k"] + F.when(s["left"] <= 0, 0.0).otherwise(
