@@ -24,6 +24,11 @@ LIVE_EVENING_RUSH = (16, 19)
 LIVE_PERIODS = [("night", 0, 5), ("morning", 6, 11), ("afternoon", 12, 17), ("evening", 18, 23)]
 
 
+def floor_hour(t) -> Column:
+    """The hour of a wall-clock time, without a zone like the time itself."""
+    return F.date_trunc("hour", t).cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

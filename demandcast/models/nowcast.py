@@ -70,16 +70,14 @@ def scorer(coef: list, scaler: Scaler, columns: list[str], demand_col: str = "de
 
     @pandas_udf("array<double>")
     def score(windows: pd.Series) -> pd.Series:
-        out = []
-        for win in windows:
-            x = np.array([np.asarray(r, dtype=float) for r in win], dtype=float)
-            x = np.where(np.isnan(x[:, d_idx:d_idx + 1]) & (np.arange(x.shape[1]) == d_idx), 0.0, x)
-            xs = np.nan_to_num((x - lo) / rng, nan=0.0)
-            pred = np.concatenate([xs.ravel(), [1.0]]) @ w
-            out.append(pred * d_rng + d_lo)
-        return pd.Series(out)
-
-    return score
+        if not len(windows):
+            return pd.Series([], dtype=object)
+        x = np.stack([np.asarray(v, dtype=float) for v in windows]).reshape(len(windows), -1, len(columns))
+        x[:, :, d_idx] = np.nan_to_num(x[:, :, d_idx], nan=0.0)
+        xs = np.nan_to_num((x - lo) / rng, nan=0.0).reshape(len(windows), -1)
+        return pd.Series(list((xs @ w[:-1] + w[-1]) * d_rng + d_lo))
+
+    return lambda inputs: score(F.flatten(inputs))
 
 
 def save(spark: SparkSession, path: str, fitted: dict, scaler: Scaler, columns: list[str], extra: dict) -> None:

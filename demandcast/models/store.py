@@ -27,11 +27,3 @@ def load_meta(spark: SparkSession, path: str) -> dict:
     if not rows:
         raise FileNotFoundError(f"no model bundle at {path}")
     return json.loads(rows[0][0])
-
-
-def save_table(df: DataFrame, path: str, name: str) -> None:
-    df.write.mode("errorifexists").parquet(f"{path}/{name}")
-
-
-def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{name}")

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.models import linear
-from demandcast.operators.joins import broadcast_if_small
 
 VARIABLES = ["demand", "temp", "feels_like", "wind_speed", "rain_1h", "avg_distance", "total_distance",
              "unique_pickup_locs"]
@@ -36,7 +35,7 @@ def positions(df: DataFrame, time_col: str = "hour") -> DataFrame:
     counts = df.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_day", (F.sum("_n").over(Window.orderBy("_day").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))
-    ranked = df.withColumn("_day", day).join(broadcast_if_small(offsets), "_day")
+    ranked = df.withColumn("_day", day).join(offsets, "_day")
     w = Window.partitionBy("_day").orderBy(time_col)
     return ranked.withColumn("pos", F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(w)).drop(
         "_day", "_off")

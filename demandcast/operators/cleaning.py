@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.calendar import floor_hour
 from demandcast.functions.holidays import is_holiday
 from demandcast.functions.weather import parse_offset_time
 
@@ -144,7 +145,7 @@ def hourly_weather(clean: DataFrame, start: str = "2024-01-01 00:00:00", end: st
                    levels: list[str] | None = None) -> DataFrame:
     """Weather rows in ``[start, end]`` with their hour and one flag column per condition."""
     df = clean.where(F.col("dt_iso").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
-    df = df.select(F.date_trunc("hour", "dt_iso").alias("hour"), *clean.columns)
+    df = df.select(floor_hour("dt_iso").alias("hour"), *clean.columns)
     return one_hot(df, "weather_main", "weather", levels)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.joins import broadcast_if_small
 
 
 def residuals(pairs: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def error_by_hour(res: DataFrame) -> DataFrame:
         F.percentile("abs_error", 0.75).alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    bounds = broadcast_if_small(q.select("model", "hour_of_day", "_lo", "_hi"))
+    bounds = q.select("model", "hour_of_day", "_lo", "_hi")
     e = F.col("abs_error")
     w = df.join(bounds, ["model", "hour_of_day"]).groupBy("model", "hour_of_day").agg(
         F.min(F.when(e >= F.col("_lo"), e)).alias("lower_whisker"),
@@ -80,7 +79,7 @@ def residual_histogram(res: DataFrame, bins: int = 20) -> DataFrame:
     stats = res.groupBy("model").agg(F.min("residual").alias("lo"), F.max("residual").alias("hi"))
     stats = stats.withColumn("nb", F.when(F.col("hi") == F.col("lo"), 1).otherwise(bins)).withColumn(
         "width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    b = broadcast_if_small(stats)
+    b = stats
     joined = res.select("model", "residual").join(b, "model")
     r, lo, width, nb = F.col("residual"), F.col("lo"), F.col("width"), F.col("nb")
     guess = F.when(width == 0, F.lit(1)).otherwise(F.floor((r - lo) / width).cast("int") + 1)

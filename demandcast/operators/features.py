@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import day_of_week, hour_of_day, training_calendar
-from demandcast.operators.joins import join_small
 
 LAGS = [1, 3, 24, 168]
 ROLLING = [3, 6, 12, 24]
@@ -61,7 +60,7 @@ def flat_features(panel: DataFrame, weather: DataFrame, condition_columns: list[
     base = panel.select("hour", "zone_id", "unique_vendors", "avg_distance", "total_distance", "is_holiday",
                         "demand", F.log1p(F.col("demand").cast("double")).alias("demand_log"))
     weather_cols = ["hour", *WEATHER_VALUES, *condition_columns]
-    joined = join_small(base, weather.select(*weather_cols), on="hour", how="left")
+    joined = base.join(weather.select(*weather_cols), on="hour", how="left")
     calendar = training_calendar("hour")
     windowed: dict[str, Column] = {
         "demand_rolling_mean": F.avg("demand").over(wl),
@@ -103,7 +102,7 @@ def fill_per_zone(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns(filled)
 
 
-def fill_global(df: DataFrame, columns: list[str], max_zones: int = 1_000_000) -> DataFrame:
+def fill_global(df: DataFrame, columns: list[str]) -> DataFrame:
     """Table-wide fill in (zone_id, hour) order without a window over the whole table.
 
     Each zone is filled forward on its own. The first and last non-null
@@ -126,7 +125,7 @@ def fill_global(df: DataFrame, columns: list[str], max_zones: int = 1_000_000) -
         F.coalesce(F.last(f"_last_{c}", ignorenulls=True).over(before),
                    F.first(f"_first_{c}", ignorenulls=True).over(everything)).alias(f"_carry_{c}")
         for c in columns])
-    joined = join_small(forward, carry, on="zone_id", how="left", max_rows=max_zones)
+    joined = forward.join(carry, on="zone_id", how="left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in columns}).drop(
         *[f"_carry_{c}" for c in columns])
 
@@ -182,7 +181,3 @@ def feature(name: str) -> Column:
         return F.col("conditions")[name]
     where = FEATURE_LOCATION.get(name)
     return F.col(where)[name] if where else F.col(name)
-
-
-def feature_columns(names: list[str], cast: str = "double") -> list[Column]:
-    return [feature(n).cast(cast).alias(n) for n in names]

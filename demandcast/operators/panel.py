@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.calendar import floor_hour
 from demandcast.functions.holidays import holiday_flag
 
 SPAN_START = "2024-01-01 00:00:00"
@@ -22,10 +23,9 @@ def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPA
                        time_col: str = "tpep_pickup_datetime", zone_col: str = "PULocationID") -> DataFrame:
     """One row per (zone_id, hour) with at least one trip in ``[start, end]``.
 
-    ``demand`` and ``trip_count`` count non-null vendors. ``unique_vendors``
-    is the size of the vendor set, which combines map-side like the other
-    aggregates, so the trips cross the network in one shuffle instead of
-    the two a distinct count plans. The holiday flag is
+    ``demand`` and ``trip_count`` count non-null vendors. Trips are first
+    reduced to one row per zone, hour and vendor, so only plain sums and
+    counts touch them and the second shuffle carries a few rows per hour. The holiday flag is
     derived from the hour after aggregating, so it costs one expression per
     panel row, not per trip. The filter is on the raw pickup time so it
     reaches the Parquet scan.
@@ -33,13 +33,15 @@ def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPA
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     kept = (trips.where((F.col(time_col) >= lo) & (F.col(time_col) <= hi) & F.col(zone_col).isNotNull())
             .select(F.col(zone_col).cast("int").alias("zone_id"),
-                    F.date_trunc("hour", F.col(time_col)).alias("hour"),
+                    floor_hour(F.col(time_col)).alias("hour"),
                     F.col("VendorID").alias("vendor"),
                     F.col("trip_distance").alias("distance")))
-    agg = kept.groupBy("zone_id", "hour").agg(
-        F.count("vendor").alias("demand"),
-        F.size(F.collect_set("vendor")).cast("bigint").alias("unique_vendors"),
-        F.avg("distance").alias("avg_distance"),
+    by_vendor = kept.groupBy("zone_id", "hour", "vendor").agg(
+        F.count("vendor").alias("demand"), F.count("distance").alias("measured"), F.sum("distance").alias("distance"))
+    agg = by_vendor.groupBy("zone_id", "hour").agg(
+        F.sum("demand").alias("demand"),
+        F.count("vendor").alias("unique_vendors"),
+        F.try_divide(F.sum("distance"), F.sum("measured")).alias("avg_distance"),
         F.coalesce(F.sum("distance"), F.lit(0.0)).alias("total_distance"),
     )
     return agg.select(

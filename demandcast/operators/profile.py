@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandcast.functions.calendar import floor_hour
 from demandcast.operators.cleaning import UNKNOWN_ZONES
-from demandcast.operators.joins import broadcast_if_small
 
 # Decimal text with an optional sign and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -53,8 +53,8 @@ def quality_report(features: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Failing rows per data-quality check, in one aggregate pass over the feature table."""
     required = ["hour", "zone_id", "demand"]
     missing = sum(1 for c in required if c not in features.columns)
-    known = broadcast_if_small(zone_lookup.select(F.col("LocationID").cast("int").alias("zone_id"))
-                               .distinct().withColumn("_known", F.lit(True)))
+    known = (zone_lookup.select(F.col("LocationID").cast("int").alias("zone_id"))
+             .distinct().withColumn("_known", F.lit(True)))
     df = features.join(known, "zone_id", "left")
     zone_integral = F.col("zone_id").isNull() | (F.col("zone_id").cast("double") != F.floor(F.col("zone_id")))
     unknown = F.col("_known").isNull() & ~F.coalesce(F.col("zone_id").isin(*UNKNOWN_ZONES), F.lit(False))
@@ -76,7 +76,7 @@ def quality_report(features: DataFrame, zone_lookup: DataFrame) -> DataFrame:
 def orphan_zones(panel: DataFrame, points: DataFrame) -> DataFrame:
     """Panel zones without a coordinate row, excluding the unknown-zone codes."""
     rows = panel.groupBy("zone_id").agg(F.count(F.lit(1)).alias("panel_rows"))
-    ids = broadcast_if_small(points.select(F.col("LocationID").cast("int").alias("zone_id")).distinct())
+    ids = points.select(F.col("LocationID").cast("int").alias("zone_id")).distinct()
     return (rows.where(~F.col("zone_id").isin(*UNKNOWN_ZONES))
             .join(ids, "zone_id", "left_anti").select("zone_id", "panel_rows"))
 
@@ -113,7 +113,7 @@ def weather_coverage(clean_weather: DataFrame, spark: SparkSession, start: str,
     hours = spark.range(1).select(F.explode(F.sequence(
         F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    counts = (clean_weather.select(F.date_trunc("hour", "dt_iso").cast("timestamp_ntz").alias("hour"), "weather_id")
+    counts = (clean_weather.select(floor_hour("dt_iso").alias("hour"), "weather_id")
               .groupBy("hour").agg(F.count(F.lit(1)).alias("rows"),
                                    F.count_distinct("weather_id").alias("conditions")))
     out = hours.join(counts, "hour", "left").select(
@@ -134,7 +134,7 @@ def eligible_zones(features: DataFrame, min_records: int = 100) -> DataFrame:
 def zone_demand_map(panel: DataFrame, zones: DataFrame) -> DataFrame:
     """Total demand per panel zone with its name and coordinates, marking zones with no loaded row."""
     totals = panel.groupBy("zone_id").agg(F.sum("demand").alias("total_demand"))
-    z = broadcast_if_small(zones.withColumn("_known", F.lit(True)))
+    z = zones.withColumn("_known", F.lit(True))
     return totals.join(z, "zone_id", "left").select(
         "zone_id", "zone_name", "borough", "latitude", "longitude", "total_demand",
         F.coalesce("_known", F.lit(False)).alias("known"))

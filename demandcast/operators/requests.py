@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.functions.calendar import floor_hour
+
 # The service's exact timestamp format, as a pattern and as a Spark datetime format.
 REQUEST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -104,7 +106,6 @@ def live_features(observations: DataFrame, zones: DataFrame, recent: DataFrame,
     """
     from demandcast.functions.calendar import live_time_flags
     from demandcast.functions.weather import COLD_BELOW, HOT_ABOVE, is_precipitation
-    from demandcast.operators.joins import broadcast_if_small
 
     calls = observations.groupBy("call_id").agg(F.first("zone_id").alias("zone_id"),
                                                  F.max("requested_dt").alias("dt"))
@@ -127,7 +128,7 @@ def live_features(observations: DataFrame, zones: DataFrame, recent: DataFrame,
         "rain_rush_interaction": rain * flags["is_rush_hour"],
     }
     instants = best.select("call_id", "zone_id", "requested_dt",
-                           F.date_trunc("hour", t).cast("timestamp_ntz").alias("hour"),
+                           floor_hour(t).alias("hour"),
                            *[v.cast("double").alias(k) for k, v in per_instant.items()])
     demand_cols = list(DEMAND_FALLBACK)
     joined = instants.join(recent.select("zone_id", "hour", *demand_cols), ["zone_id", "hour"], "left")
@@ -142,7 +143,7 @@ def live_features(observations: DataFrame, zones: DataFrame, recent: DataFrame,
     def field_of(name):
         return lambda r: r[name]
     feats = F.create_map(*[x for k in LIVE_KEYS for x in (F.lit(k), F.transform("_rows", field_of(k)))])
-    known = broadcast_if_small(zones.select("zone_id").distinct().withColumn("_known", F.lit(True)))
+    known = zones.select("zone_id").distinct().withColumn("_known", F.lit(True))
     out = calls.join(known, "zone_id", "left").join(rows, "call_id", "left")
     error = F.when(F.col("_known").isNull(), "unknown_zone").when(F.col("_rows").isNull(), "no_weather")
     return out.select(

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.operators.joins import broadcast_if_small
 
 
 @dataclass
@@ -90,7 +89,7 @@ def impute_mean_frame(df: DataFrame, values: dict[str, Column], zone: str = "zon
     out = df
     if zone_names:
         zmeans = df.groupBy(zone).agg(*[F.avg(values[n]).alias(f"_zm_{i}") for i, n in enumerate(zone_names)])
-        out = out.join(broadcast_if_small(zmeans), zone, "left")
+        out = out.join(zmeans, zone, "left")
     gmeans = {}
     if global_names:
         row = df.agg(*[F.avg(values[n]).alias(f"g{i}") for i, n in enumerate(global_names)]).first()

@@ -25,10 +25,12 @@ def value_array(names: list[str], source=feature) -> Column:
 
 
 def nowcast_windows(features: DataFrame, inputs: list[str] = NOWCAST_INPUTS, L: int = 24, H: int = 24,
-                    target: str = "demand", source=feature, carry: list[str] = ()) -> DataFrame:
+                    target: str = "demand", source=feature, carry: list[str] = (),
+                    least_future: int | None = None) -> DataFrame:
     """One window per zone and row i with L <= i <= n - H: the L rows up to i and the next H targets.
 
-    ``carry`` names columns of row i to keep beside the window.
+    ``carry`` names columns of row i to keep beside the window. For scoring,
+    ``least_future`` lowers the number of next rows that a window needs.
     """
     w = Window.partitionBy("zone_id").orderBy("hour")
     rows = features.select("zone_id", "hour", *carry, value_array(inputs, source).alias("_v"),
@@ -38,18 +40,21 @@ def nowcast_windows(features: DataFrame, inputs: list[str] = NOWCAST_INPUTS, L:
         F.collect_list("_v").over(w.rowsBetween(1 - L, 0)).alias("inputs"),
         F.collect_list("_t").over(w.rowsBetween(1, H)).alias("target"),
     )
-    return out.where((F.size("inputs") == L) & (F.size("target") == H))
+    return out.where((F.size("inputs") == L) & (F.size("target") >= (H if least_future is None else least_future)))
 
 
 def covariate_windows(features: DataFrame, covariates: list[str] = COVARIATES, L: int = 24, H: int = 24,
                       stride: int = 1, target: str = "demand", source=feature,
-                      require: bool = True, by: list[str] = ("zone_id",)) -> DataFrame:
+                      require: bool = True, by: list[str] = ("zone_id",),
+                      least_future: int | None = None) -> DataFrame:
     """Windows starting at 0-based rows s = 0, stride, ... while s + L + H <= n.
 
     ``past`` holds rows s..s+L-1, ``future`` rows s+L..s+L+H-1 (covariates),
     ``target`` the demand of the future rows and ``static`` the zone id.
     With ``require`` an empty result is an error. ``by`` lists the keys
-    windows may not cross (the zone, and for example a split label).
+    windows may not cross (the zone, and for example a split label). For
+    scoring, ``least_future`` lowers the number of future rows that a window
+    needs; the missing ones are filled with zeros.
     """
     w = Window.partitionBy(*by).orderBy("hour")
     extra = [c for c in by if c != "zone_id"]
@@ -63,6 +68,11 @@ def covariate_windows(features: DataFrame, covariates: list[str] = COVARIATES, L
         F.collect_list("_t").over(w.rowsBetween(L, L + H - 1)).alias("target"),
         F.array(F.col("zone_id").cast("double")).alias("static"),
     )
+    least = H if least_future is None else least_future
+    if least < H:
+        nothing = F.array(*[F.lit(0.0)] * len(covariates))
+        out = out.where(F.size("future") >= least).withColumn(
+            "future", F.concat("future", F.array_repeat(nothing, H - F.size("future"))))
     out = out.where((F.size("past") == L) & (F.size("future") == H) & (F.col("_s") % stride == 0)).drop("_s")
     if require and out.isEmpty():
         raise ValueError("no zone has enough rows for one window")

@@ -8,7 +8,6 @@ saved model once per job instead of refitting it.
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -110,7 +109,7 @@ def _nowcast_training(spark, source_dir):
     secs = F.unix_micros(F.col("_next").cast("timestamp")) / 1e6
     def windows(source):
         win = sequences.nowcast_windows(rows, sequences.NOWCAST_INPUTS, nc.L, nc.H, source=source,
-                                        carry=["_next"])
+                                        carry=["_next"], least_future=1)
         return win.withColumn("split", F.when(secs <= c1, "train").otherwise("validation"))
     scaled_source = lambda n: scaler.apply(n, F.col(n))
     fitted = nc.train(windows(scaled_source))
@@ -322,7 +321,7 @@ def var_forecast(spark: SparkSession, source_dir: str, steps: int = 24) -> DataF
     m, s = scaler.offset["demand"], scaler.scale["demand"]
     rows = [(i + 1, float(preds[i][0]) * s + m) for i in range(steps)]
     df = spark.createDataFrame(rows, "step int, demand double")
-    return df.select("step", (F.lit(last_hour) + F.make_dt_interval(F.lit(0), F.col("step"))).alias("hour"),
+    return df.select("step", (F.lit(last_hour) + F.make_dt_interval(F.lit(0), F.col("step"))).cast("timestamp_ntz").alias("hour"),
                      "demand")
 
 
@@ -404,7 +403,7 @@ def compare_trained_models(spark: SparkSession, source_dir: str) -> DataFrame:
     all_rows = feats.select("zone_id", "hour", *[cscaler.apply(n, feature(n)).alias(n) for n in cmeta["covariates"]])
     all_rows = all_rows.na.fill(0.0)
     cwin = sequences.covariate_windows(all_rows, cmeta["covariates"], cmeta["L"], cmeta["H"], 1, "zone_id",
-                                       source=lambda n: F.col(n), require=False)
+                                       source=lambda n: F.col(n), require=False, least_future=1)
     x, _, _ = cov.design(cmeta["L"], cmeta["H"], cmeta["zones"])
     wpos = Window.partitionBy("zone_id").orderBy("hour")
     first_future = all_rows.select("zone_id", "hour", F.lead("hour", cmeta["L"]).over(wpos).alias("_f"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.models import store
 from demandcast.operators import evaluation as ev
 from demandcast.operators import profile, scaling, sequences, splits
 from demandcast.operators.features import CALENDAR_KEYS, LAG_KEYS, ROLLING_KEYS, TOP_COLUMNS, WEATHER_VALUES, feature
@@ -17,7 +18,7 @@ from demandcast.operators.panel import daily_demand as daily_from_panel
 from demandcast.operators.panel import city_hourly_series as city_from_features
 from demandcast.plans import inputs
 from demandcast.plans.sql import PANEL_SQL
-from demandcast.session import materialize
+from demandcast.session import fresh_path, materialize
 from demandcast.sources.schemas import RAW_TABLES
 
 
@@ -265,6 +266,7 @@ def _train_scaled(spark, source_dir, names, kind):
     values = {n: feature(n).cast("double") for n in names}
     train = labelled.where(F.col("split") == "train")
     scaler = scaling.fit_standard(train, values) if kind == "standard" else scaling.fit_minmax(train, values)
+    store.save_meta(spark, fresh_path(spark, f"{kind}_scaler"), {"kind": kind, "scaler": scaler.to_json()})
     return labelled, values, scaler
 
 

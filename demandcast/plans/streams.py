@@ -7,6 +7,7 @@ per-batch sinks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,8 +101,9 @@ def stream_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
         try:
             earlier = spark.read.parquet(answers).where(F.col("batch_id") < F.lit(batch_id)).select("request_id")
             fresh = batch.join(earlier, "request_id", "left_anti")
-        except Exception:
-            pass
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
         write(model_plans.answer_requests(fresh, cal_model, meta, scaler), batch_id)
 
     stream = (spark.readStream.schema(schemas.FORECAST_REQUESTS).option("maxFilesPerTrigger", 1)

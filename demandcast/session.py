@@ -48,6 +48,8 @@ def storage_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="demandcast-")
     sc.setCheckpointDir(configured)

@@ -59,8 +59,3 @@ def read_trip_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     current = read_table(spark, source_dir, "trip_records")
     backfill = read_table(spark, source_dir, "trip_backfill")
     return union_by_name([current, backfill]).select(*schemas.TRIP_COLUMNS)
-
-
-def parse_json_column(col: str, schema: T.StructType):
-    """Parse a JSON text column with a fixed nested schema; bad text gives null."""
-    return F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"})

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.calendar import floor_hour
 from demandcast.operators import cleaning
 from demandcast.operators.features import zone_window
 from demandcast.sources import schemas
@@ -81,7 +82,7 @@ def panel_stream(trips: DataFrame, start: str = SPAN_START, end: str = SPAN_END)
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     t = F.col("tpep_pickup_datetime")
     kept = trips.where((t >= lo) & (t <= hi) & F.col("PULocationID").isNotNull()).select(
-        F.col("PULocationID").cast("int").alias("zone_id"), F.date_trunc("hour", t).alias("hour"),
+        F.col("PULocationID").cast("int").alias("zone_id"), floor_hour(t).alias("hour"),
         "VendorID", "trip_distance")
     return kept.groupBy("zone_id", "hour").agg(
         F.count("VendorID").alias("demand"), F.size(F.collect_set("VendorID")).cast("bigint").alias("unique_vendors"),
