@@ -15,11 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.documents import SEPARATORS, read_documents, row_keys
+from demandcast.llm.documents import read_documents, row_keys
 from demandcast.session import materialize
 
 #: Lines with fewer words find no partner and are deleted only within a longer block.
 LEAST_WORDS = 5
+#: Matches a line as soon as it has shown that many words.
+ENOUGH_WORDS = (r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]"
+                % (LEAST_WORDS - 1))
 
 
 def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
@@ -81,9 +84,8 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     Lines of fewer than ``LEAST_WORDS`` words have negative hashes, all others positive ones.
     """
     def signed(line):
-        size = F.size(F.split(F.btrim(line), SEPARATORS))
-        hashed = F.shiftrightunsigned(F.xxhash64(F.btrim(line)), 1)
-        return F.when(size < LEAST_WORDS, -hashed - 1).otherwise(hashed + 1)
+        hashed = F.shiftrightunsigned(F.xxhash64(F.btrim(line)), 2)
+        return F.when(line.rlike(ENOUGH_WORDS), hashed + 1).otherwise(-hashed - 1)
 
     return docs.select("doc_id", *row_keys(), F.transform(F.split("text", "\n"), signed).alias("lines")) \
         .where(F.col("lines").isNotNull()).dropDuplicates(["key_a", "key_b"])

@@ -26,7 +26,7 @@ END_ID = 1
 #: Pieces that are packed together. Each such group leaves one sequence partly filled at most.
 GROUP_PIECES = 20_000
 #: Words whose ids a Python worker remembers at most.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 PACKED_SCHEMA = ("row long, doc_id long, piece int, start long, length long, ids_crc32 long, "
