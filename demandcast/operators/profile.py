@@ -161,3 +161,24 @@ def dataset_summary(labelled: DataFrame, spark: SparkSession) -> DataFrame:
     return (scopes.join(stats, "scope", "left").orderBy("_order").select(
         "scope", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("zones", F.lit(0)).alias("zones"),
         "first_hour", "last_hour"))
+
+
+def demand_heatmap(panel: DataFrame, zone_lookup: DataFrame, weeks: int = 26) -> DataFrame:
+    """Demand per borough, weekday (Monday 0) and hour of day, with every hour of the week of each borough.
+
+    Zones without a borough or without a lookup row share a null borough. Hours
+    without trips come in as zeros of the borough's week, so no join fills them.
+    ``avg_demand`` is the mean per week over ``weeks`` weeks.
+    """
+    zones = (zone_lookup.groupBy(F.col("LocationID").cast("int").alias("zone_id"))
+             .agg(F.min("Borough").alias("borough")))
+    cells = (panel.groupBy("zone_id", F.weekday("hour").alias("day_of_week"), F.hour("hour").alias("hour_of_day"))
+             .agg(F.sum("demand").alias("demand")).join(zones, "zone_id", "left")
+             .select("borough", "day_of_week", "hour_of_day", "demand"))
+    week = F.explode(F.sequence(F.lit(0), F.lit(167))).alias("k")
+    zeros = cells.select("borough").distinct().select("borough", week).select(
+        "borough", F.floor(F.col("k") / 24).cast("int").alias("day_of_week"),
+        (F.col("k") % 24).alias("hour_of_day"), F.lit(0).cast("bigint").alias("demand"))
+    return (cells.union(zeros).groupBy("borough", "day_of_week", "hour_of_day")
+            .agg(F.sum("demand").alias("total_demand"))
+            .withColumn("avg_demand", F.col("total_demand") / weeks))

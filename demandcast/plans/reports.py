@@ -153,6 +153,11 @@ LEFT JOIN ({LOAD_ZONES_SQL}) z ON t.zone_id = z.zone_id
 """
 
 
+def demand_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand of the usual week per borough, for the map's time slider."""
+    return profile.demand_heatmap(inputs.panel(spark, source_dir), inputs.raw(spark, source_dir, "zone_lookup"))
+
+
 def top_demand_hours(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """The k busiest zone-hours, by demand, then hour, then zone."""
     order = [F.col("demand").desc(), F.col("hour").asc(), F.col("zone_id").asc()]
