@@ -109,7 +109,7 @@ def _nowcast_training(spark, source_dir):
     secs = F.unix_micros(F.col("_next").cast("timestamp")) / 1e6
     def windows(source):
         win = sequences.nowcast_windows(rows, sequences.NOWCAST_INPUTS, nc.L, nc.H, source=source,
-                                        carry=["_next"], least_future=1)
+                                        carry=["_next"])
         return win.withColumn("split", F.when(secs <= c1, "train").otherwise("validation"))
     scaled_source = lambda n: scaler.apply(n, F.col(n))
     fitted = nc.train(windows(scaled_source))
@@ -377,6 +377,18 @@ def score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Comparison ----------------------------------------------------------------------------------------------
 
+def _nowcast_next_hours(spark, feats, bundle):
+    """The short-range model's forecast of every hour that has a full window of rows before it."""
+    meta, scaler = nc.load(spark, bundle)
+    score = nc.scorer(meta["coef"], scaler, meta["columns"])
+    w = Window.partitionBy("zone_id").orderBy("hour")
+    rows = feats.select("zone_id", "hour", F.lead("hour", 1).over(w).alias("_next"),
+                        *[feature(n).cast("double").alias(n) for n in meta["columns"]])
+    windows = sequences.nowcast_windows(rows, meta["columns"], nc.L, nc.H, source=lambda n: F.col(n),
+                                        carry=["_next"], least_future=1)
+    return windows.select("zone_id", F.col("_next").alias("hour"), F.element_at(score("inputs"), 1).alias("nowcast"))
+
+
 def compare_trained_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trained model and the naive baselines scored one hour ahead on the same test hours."""
     feats = stored_features(spark, source_dir)
@@ -388,15 +400,7 @@ def compare_trained_models(spark: SparkSession, source_dir: str) -> DataFrame:
     cal_model, _ = cal.load(spark, calendar_bundle(spark, source_dir))
     calendar_pred = cal.predict(cal_model, cal.with_features(test.select("zone_id", "hour"))).select(
         "zone_id", "hour", F.col("demand_pred").alias("calendar"))
-    meta, scaler = nc.load(spark, nowcast_bundle(spark, source_dir))
-    score = nc.scorer(meta["coef"], scaler, meta["columns"])
-    w = Window.partitionBy("zone_id").orderBy("hour")
-    rows = feats.select("zone_id", "hour", F.lead("hour", 1).over(w).alias("_next"),
-                        *[feature(n).cast("double").alias(n) for n in meta["columns"]])
-    nwin = sequences.nowcast_windows(rows, meta["columns"], nc.L, nc.H, source=lambda n: F.col(n),
-                                     carry=["_next"])
-    nowcast_pred = nwin.select("zone_id", F.col("_next").alias("hour"),
-                               F.element_at(score("inputs"), 1).alias("nowcast"))
+    nowcast_pred = _nowcast_next_hours(spark, feats, nowcast_bundle(spark, source_dir))
     cbundle = covariate_bundle(spark, source_dir)
     cmeta = store.load_meta(spark, cbundle)
     cscaler = scaling.Scaler.from_json(cmeta["scaler"])

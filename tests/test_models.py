@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from demandcast.models import calendar as cal
 from demandcast.models import seasonal, var as var_model
+from demandcast.plans import models
+from demandcast.plans.reports import stored_features
 from demandcast.session import fresh_path
 
 
@@ -75,3 +77,12 @@ def test_var_recovers_planted_coefficients(spark):
     resid = series[1:] - x @ ref
     assert aic == pytest.approx(np.linalg.slogdet(resid.T @ resid / (n - 1))[1] + 2 * (k * k + k) / (n - 1))
     assert np.allclose(b[1:].T, a, atol=0.1)
+
+
+def test_nowcast_scores_every_hour_with_a_full_window(spark, mid_dir):
+    report = {r.split: r.windows for r in models.train_nowcast(spark, mid_dir).collect()}
+    assert report["train"] > 0
+    feats = stored_features(spark, mid_dir)
+    scored = models._nowcast_next_hours(spark, feats, models.nowcast_bundle(spark, mid_dir))
+    per_zone = [r["count"] for r in feats.groupBy("zone_id").count().collect()]
+    assert scored.where("nowcast is not null").count() == sum(max(0, n - 24) for n in per_zone)
