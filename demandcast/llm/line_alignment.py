@@ -2,7 +2,9 @@
 
 Documents that share a line are paired through its hash, each later document
 with the first one that has the line. A patience diff then aligns the two line
-by line, and the common blocks are deleted from the later document.
+by line, and the common blocks are deleted from the later document. Lines that
+this leaves, repeated or in another order, are looked up in the whole earlier
+document again.
 """
 
 from __future__ import annotations
@@ -66,8 +68,49 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def common_run_lengths(a: Sequence[int], b: Sequence[int]) -> list[int]:
+    """For each position of ``b``, the length of the longest run ending there that ``a`` has in one piece.
+
+    A suffix automaton of ``a`` reads ``b``, so the time is linear however often lines repeat.
+    """
+    steps, link, length, last = [{}], [-1], [0], 0
+    for x in a:
+        new, k = len(steps), last
+        steps.append({})
+        link.append(0)
+        length.append(length[last] + 1)
+        while k >= 0 and x not in steps[k]:
+            steps[k][x] = new
+            k = link[k]
+        if k >= 0:
+            to = steps[k][x]
+            if length[to] > length[k] + 1:
+                steps.append(dict(steps[to]))
+                link.append(link[to])
+                length.append(length[k] + 1)
+                while k >= 0 and steps[k].get(x) == to:
+                    steps[k][x] = new + 1
+                    k = link[k]
+                link[to] = to = new + 1
+            link[new] = to
+        last = new
+    out, state, n = [], 0, 0
+    for x in b:
+        while state and x not in steps[state]:
+            state = link[state]
+            n = length[state]
+        if x in steps[state]:
+            state, n = steps[state][x], n + 1
+        out.append(n)
+    return out
+
+
 def copied_lines(earlier: Sequence[int], later: Sequence[int]) -> list[int]:
-    """Positions in ``later`` of the aligned blocks that hold a line of substance (a positive hash)."""
+    """Positions in ``later`` of the common blocks that hold a line of substance (a positive hash).
+
+    Aligned blocks come first. In what they leave, every run that ``earlier``
+    has anywhere counts as well, so no common line of substance stays.
+    """
     out, block, last = [], [], None
     for i, j in [*patience_matches(earlier, later), (-9, -9)]:
         if last != (i - 1, j - 1):
@@ -75,7 +118,21 @@ def copied_lines(earlier: Sequence[int], later: Sequence[int]) -> list[int]:
             block = []
         block.append(j)
         last = (i, j)
-    return out
+    taken = set(out)
+    rest = [0 if j in taken else x for j, x in enumerate(later)]  # no line has hash 0
+    if not {x for x in rest if x > 0}.isdisjoint(earlier):
+        substance, runs = -1, []
+        for j, n in enumerate(common_run_lengths(earlier, rest)):
+            substance = j if rest[j] > 0 else substance
+            runs.append(j - n + 1 if substance > j - n else j + 1)
+        start = len(rest)
+        for j in range(len(rest) - 1, -1, -1):
+            start = min(start, runs[j])
+            if start <= j:
+                out.append(j)
+            else:
+                start = len(rest)
+    return sorted(out)
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
@@ -97,8 +154,8 @@ def delete_copied_lines(docs: DataFrame) -> DataFrame:
     Documents rank by id, those without one last; equal ids rank by a hash of
     the text. Every shared line pairs a document with the line's first holder
     alone, so pairs grow with the lines and not with the square of a group, and
-    no line is too frequent to count. A document whose pairs share its rarest
-    lines is compared first; later comparisons add what is still missing. Rows
+    no line is too frequent to count. Each comparison finds all lines that the
+    two share, so a line that any earlier document has is always deleted. Rows
     that repeat an id and text are one document. Null and empty texts stay.
     """
     spark = docs.sparkSession
@@ -108,8 +165,8 @@ def delete_copied_lines(docs: DataFrame) -> DataFrame:
     first = (posted.groupBy("line").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n_holders"))
              .where("n_holders > 1"))
     pairs = (posted.join(first, "line").where("rank > first")
-             .groupBy(*[F.col(f"{side}.{k}").alias(f"{side}_{k}") for side in ("first", "rank") for k in ("key_a", "key_b")])
-             .agg(F.min("n_holders").alias("rarest")))
+             .select(*[F.col(f"{side}.{k}").alias(f"{side}_{k}") for side in ("first", "rank") for k in ("key_a", "key_b")])
+             .distinct())
 
     def side(name: str) -> DataFrame:
         return lines.select(F.col("key_a").alias(f"{name}_key_a"), F.col("key_b").alias(f"{name}_key_b"),

@@ -130,6 +130,21 @@ def test_patience_alignment():
     assert line_alignment.copied_lines([-1], [-1]) == []
 
 
+def test_repeated_and_moved_lines_are_copied_too():
+    assert line_alignment.copied_lines([1, 2, 1, 3], [8, 1, 9, 1, 7]) == [1, 3]
+    assert line_alignment.copied_lines([1, 2, 3, 4], [9, 3, 4, 8, 1, 2, 7]) == [1, 2, 4, 5]
+    # -5 was copied together with 1, and -6 was not
+    assert line_alignment.copied_lines([1, 2, 1, -5, 3, -6], [9, 1, -5, 8, 1, -6, 7]) == [1, 2, 4]
+    rng = random.Random(5)
+    for _ in range(500):
+        a, b = ([rng.choice([1, 2, 3, 4, 5, -1, -2]) for _ in range(rng.randint(0, 12))] for _ in range(2))
+        runs = {tuple(a[i:k]) for i in range(len(a)) for k in range(i + 1, len(a) + 1)}
+        assert line_alignment.common_run_lengths(a, b) == [
+            max((n for n in range(1, j + 2) if tuple(b[j - n + 1:j + 1]) in runs), default=0) for j in range(len(b))]
+        copied = line_alignment.copied_lines(a, b)
+        assert copied == sorted(set(copied)) and {j for j, x in enumerate(b) if x > 0 and x in a} <= set(copied)
+
+
 def test_copied_lines_are_deleted(spark):
     block = "first line of a shared block\nand so on\nthe last line of that shared block"
     rows = [(1, f"an opening that only one has\n{block}", "x"), (2, f"{block}\nan ending that only two has", "x"),
