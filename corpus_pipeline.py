@@ -32,8 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences of at most 4096 tokens."""
-    return packing.pack_texts(docs)
+    """Token ids of all documents in sequences of at most 4096 tokens, which follow the training order."""
+    return packing.pack_texts(docs, ordered=True)
 
 
 STAGES = [

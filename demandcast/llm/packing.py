@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -25,10 +25,16 @@ SEQUENCE_LENGTH = 4096
 END_ID = 1
 #: Pieces that are packed together. Each such group leaves one sequence partly filled at most.
 GROUP_PIECES = 20_000
+#: The same for documents in training order: fewer, so that sequences stay close to that order.
+ORDERED_PIECES = 2_000
+#: A document's place in training order is its file's number, shifted by so many bits, plus its row there.
+FILE_BITS = 40
+#: Documents in a row that are dealt together, as a power of two.
+CELL_BITS = 6
 #: Words whose ids a Python worker remembers at most.
 CACHED_WORDS = 1_000_000
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECE_SCHEMA = "place long, doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 PACKED_SCHEMA = ("row long, doc_id long, piece int, start long, length long, ids_crc32 long, "
                  "sequence_id long, offset long")
 
@@ -104,18 +110,19 @@ def cut_pieces(docs: DataFrame, path: str, size: int = SEQUENCE_LENGTH) -> DataF
     """Tokenise documents and cut those longer than ``size`` into pieces of that many tokens.
 
     Every document ends with ``END_ID``, so a null or empty text is one piece
-    of one token. ``ids_crc32`` is the checksum of the piece's 32-bit ids.
+    of one token. ``ids_crc32`` is the checksum of the piece's 32-bit ids. Pieces
+    keep the ``place`` of their document, if ``docs`` has that column.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, end = word_ids(path), _pack_ids([END_ID])
         for batch in batches:
             out = defaultdict(list)
             ends, parts = [0], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for place, doc_id, text in zip(*[batch[c].to_pylist() for c in ("place", "doc_id", "text")], strict=True):
                 ids = table.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at:at + 4 * size]
-                    for name, value in (("doc_id", doc_id), ("piece", piece), ("start", at // 4),
+                    for name, value in (("place", place), ("doc_id", doc_id), ("piece", piece), ("start", at // 4),
                                         ("length", len(part) // 4), ("ids_crc32", zlib.crc32(part))):
                         out[name].append(value)
                     parts.append(part)
@@ -127,7 +134,9 @@ def cut_pieces(docs: DataFrame, path: str, size: int = SEQUENCE_LENGTH) -> DataF
                     name: pa.array(values, pa.int32() if name == "piece" else pa.int64())
                     for name, values in out.items()} | {"ids": ids})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
+    place = F.col("place") if "place" in docs.columns else F.lit(None)
+    return docs.select(place.cast("long").alias("place"), F.col("doc_id").cast("long"), "text") \
+        .mapInArrow(cut, PIECE_SCHEMA)
 
 
 def best_two_fit(lengths: np.ndarray, size: int = SEQUENCE_LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -180,23 +189,58 @@ def best_two_fit(lengths: np.ndarray, size: int = SEQUENCE_LENGTH) -> tuple[np.n
     return bins, offsets
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Ids and texts of a table read from Parquet, with the ``place`` at which each row was written.
+
+    Spark reads large files first, so the order of a sorted table is only in
+    the numbered names of its files and in the rows' places there.
+    """
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
+                       F.col("_metadata.row_index").alias("index"))
+    files = (rows.select("file").distinct()
+             .withColumn("number", F.row_number().over(Window.orderBy(F.length("file"), "file"))))
+    return rows.join(F.broadcast(files), "file").select(
+        "doc_id", "text", (F.shiftleft(F.col("number").cast("long"), FILE_BITS) + F.col("index")).alias("place"))
+
+
+def deal_in_order(pieces: DataFrame) -> DataFrame:
+    """Give each piece a ``group``: ranges of about ``ORDERED_PIECES`` pieces that follow each other by ``place``."""
+    file, cell = F.shiftright("place", FILE_BITS).alias("file"), F.shiftright("place", CELL_BITS).alias("cell")
+    before = (Window.unboundedPreceding, -1)
+    cells = pieces.groupBy(file, cell).agg(F.count(F.lit(1)).alias("n"))
+    files = (cells.groupBy("file").agg(F.sum("n").alias("n"))
+             .select("file", F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(*before)), F.lit(0))
+                     .alias("file_start")))
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("file").orderBy("cell").rowsBetween(*before)), F.lit(0))
+    starts = cells.withColumn("within", within).join(files, "file")
+    groups = starts.select("cell", F.floor((F.col("file_start") + F.col("within")) / ORDERED_PIECES).alias("group"))
+    return pieces.withColumn("cell", cell).join(groups, "cell").drop("cell")
+
+
+def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH, ordered: bool = False) -> DataFrame:
     """Give each piece a sequence and its offset there.
 
     ``pieces`` has a distinct ``row`` number. Pieces are dealt at random into
     groups of about ``GROUP_PIECES``, so groups are alike and one task packs
-    only integers of a bounded number of pieces.
+    only integers of a bounded number of pieces. ``ordered`` pieces are dealt in
+    ranges of their ``place`` instead, and sequence ids rise with it: from range
+    to range, and within one by the mean place of a sequence's pieces.
     """
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
+    columns = pieces.select("place", "row", "doc_id", "piece", "start", "length", "ids_crc32")
+    if ordered:
+        dealt = deal_in_order(columns)
+    else:
+        groups = max(1, -(-pieces.count() // GROUP_PIECES))
+        dealt = columns.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("row", ignore_index=True)
+        rows = rows.sort_values(["place", "piece", "row"] if ordered else "row", ignore_index=True)
         bins, offsets = best_two_fit(rows["length"].to_numpy(), size)
-        return rows.drop(columns="group").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+        if ordered:
+            bins = np.argsort(np.argsort(np.bincount(bins, np.arange(len(bins))) / np.bincount(bins), kind="stable"))[bins]
+        return rows.drop(columns=["group", "place"]).assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
-    return (pieces.select("row", "doc_id", "piece", "start", "length", "ids_crc32",
-                          F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
-            .groupBy("group").applyInPandas(pack_group, PACKED_SCHEMA))
+    return dealt.groupBy("group").applyInPandas(pack_group, PACKED_SCHEMA)
 
 
 def tokenised_pieces(docs: DataFrame, path: str) -> DataFrame:
@@ -205,14 +249,16 @@ def tokenised_pieces(docs: DataFrame, path: str) -> DataFrame:
                        docs.sparkSession, "token-pieces")
 
 
-def pack_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, path: str | None = None, ordered: bool = False) -> DataFrame:
     """Packed sequences with their token ids: one row per piece.
 
     Sorting a sequence's rows by ``offset`` and joining their ``ids`` gives the
-    training sequence.
+    training sequence. With ``ordered``, ``docs`` is a table read from Parquet that
+    was written in training order, and sequence ids follow that order.
     """
-    pieces = tokenised_pieces(docs, path or vocabulary_path("word_bpe_49k.json"))
-    return pack(pieces).join(pieces.select("row", "ids"), "row").drop("row")
+    pieces = tokenised_pieces(in_written_order(docs) if ordered else docs,
+                              path or vocabulary_path("word_bpe_49k.json"))
+    return pack(pieces, ordered=ordered).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
