@@ -191,13 +191,14 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
 
     ``component_id`` is the smallest id in the component. Texts without words,
     or null, are linked with nothing. A row without an id never names a component
-    that has ids, and is kept only if nothing in its component has one.
+    that has ids, and is kept only if nothing in its component has one. Of texts
+    that share the smallest id, or of rows without any, one is kept, by hash.
     """
     spark = docs.sparkSession
     sketches = materialize(sketch(docs, words_in_shingle), spark, "sketches")
     sets = materialize(
         sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("key_a", "key_b")).alias("key"),
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_a", "key_b")).alias("key"),
              F.first("posts").alias("posts"), F.first("n_shingles").alias("n_shingles"))
         .withColumn("node", F.monotonically_increasing_id()), spark, "shingle-sets")
     groups = materialize(posting_groups(sets, percent), spark, "posting-groups")
@@ -242,12 +243,13 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
         labels = (labels.select("node", "component").union(ends.select("a", "a")).union(ends.select("b", "b"))
                   .groupBy("node").agg(F.min("component").alias("component")).join(joined, "component", "left")
                   .select("node", F.coalesce("joined", "component").alias("component")))
-    named = labelled(sets.select("node", "set_a", "set_b", "least_id"), "node", "component")
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "component").select("set_a", "set_b", "component_id")
+    named = labelled(sets.select("node", "set_a", "set_b", "key"), "node", "component")
+    leaders = named.groupBy("component").agg(F.min("key").alias("leader"))
+    named = named.join(leaders, "component").select("set_a", "set_b", "leader")
+    leads = (F.col("key_a") == F.col("leader.key_a")) & (F.col("key_b") == F.col("leader.key_b"))
     return (sketches.drop("posts").join(named, ["set_a", "set_b"], "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id")))
+            .withColumn("kept", (F.col("n_shingles") == 0) | leads)
             .select("doc_id", "n_shingles", "component_id", "kept", "key_a", "key_b"))
 
 

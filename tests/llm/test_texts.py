@@ -117,6 +117,16 @@ def test_large_group_is_joined_across_blocks(spark, monkeypatch):
     assert near_duplicates.drop_near_duplicates(docs).columns == ["doc_id", "text"]
 
 
+def test_one_document_of_a_group_stays(spark):
+    """Neither missing ids nor different texts under one id let a second one stay."""
+    long, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "wv")
+    rows = [(None, long), (None, f"{long} more"), (3, other), (3, f"{other} more"), (4, f"{other} again"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.text or "-")[0] for r in kept) == ["-", "v", "w"]
+    assert [r.doc_id for r in kept if r.text and r.text[0] == "v"] == [3]
+
+
 def test_near_duplicates_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.group_near_duplicates(empty).count() == 0
