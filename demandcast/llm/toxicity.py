@@ -40,6 +40,9 @@ MODEL_WORDS = 500
 #: A word needs this many labelled documents to enter the model.
 LEAST_DOCUMENTS = 3
 
+#: Texts count as toxic from this score on.
+TOXIC_SCORE = 0.3
+
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -152,10 +155,10 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_labels(spark, source_dir).where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          add_score(docs, fit(docs, labels)).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
     """The rows of ``docs`` whose score is below ``threshold``, with their own columns."""
     model = fit(docs, labels.select("doc_id", F.col("toxic").alias("label")))
     return docs.where(add_score(docs, model) < threshold)

@@ -40,6 +40,13 @@ def test_toxicity_finds_the_marked_texts(spark):
     assert all((s > 0.5) == (k is not None and k < 400 and k % 4 == 0) for k, s in scores.items())
 
 
+def test_texts_predicted_toxic_are_dropped(spark, monkeypatch):
+    """A made-up model gives every text a score of 0.4."""
+    docs, labels = labelled(spark)
+    monkeypatch.setattr(toxicity, "fit", lambda *_: toxicity.ToxicityModel({}, float(np.log(0.4 / 0.6))))
+    assert toxicity.drop_toxic(docs, labels.withColumnRenamed("label", "toxic")).count() == 0
+
+
 def test_quality_network_separates_and_handles_missing_labels(spark):
     docs, _ = labelled(spark)
     vectors = quality_model.word_vectors(docs)
