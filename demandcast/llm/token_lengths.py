@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -17,6 +18,10 @@ from demandcast.session import materialize
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the split pattern knows it, for a character class.
+BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Runs of so much white space are encoded by themselves.
+LONG_BLANKS = re.compile(f"[{BLANKS}]{{10000,}}")
 #: Lengths are summed in blocks of this many first.
 BLOCK = 1024
 
@@ -34,13 +39,29 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text, with runs of white space of any length.
+
+    The split pattern needs stack for every blank in a run and fails on about a
+    million. It takes a run without its last blank as one piece, or all of it at
+    the end of a text; long runs are cut out here by the same rule.
+    """
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:]) if ids else encoding.encode_ordinary(text)
+
+
 def token_count(text: Column, path: str) -> Column:
     """Number of tokens of each whole text; null has none."""
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = load_ranks(path).encode_ordinary
+        encoding = load_ranks(path)
         for texts in batches:
-            yield pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([len(encode_text(encoding, t)) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
