@@ -1,9 +1,9 @@
 """Test passages found in training texts through a positional inverted index.
 
 The index holds one posting for every word of every document: the word, the
-document and the word's place. A phrase is looked up from its rarest word: its
-postings, shifted to where the phrase would begin, are intersected with those
-of the next rarest word, and only what is left meets the lists of common words.
+document and the word's place. A phrase is looked up from its rarest words: their
+postings, shifted to where the phrase would begin, are intersected, and only the
+documents that are left meet the lists of common words.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from demandcast.session import materialize
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Consecutive words of a test item that count as copied.
 WINDOW = 10
+#: How many of a window's rarest words are intersected before its common ones are looked up.
+RAREST = 2
 KEYS = ["key_a", "key_b"]
 
 
@@ -32,8 +34,9 @@ def index_postings(docs: DataFrame) -> DataFrame:
     A term is the 64-bit hash of a word. Each file indexes the documents of one
     partition, so no posting is shuffled, however common its word.
     """
-    words = docs.select(*row_keys(), F.posexplode(plain_words(F.col("text"))).alias("at", "word"))
-    postings = words.select(F.xxhash64("word").alias("term"), *KEYS, "at").sortWithinPartitions("term")
+    # The keys come first, or Spark would hash the whole text again for every word.
+    words = docs.select(*row_keys(), plain_words(F.col("text")).alias("words"))
+    postings = words.select(*KEYS, F.posexplode("words").alias("at", "word")).select(F.xxhash64("word").alias("term"), *KEYS, "at").sortWithinPartitions("term")
     return materialize(postings, docs.sparkSession, "postings")
 
 
@@ -55,50 +58,44 @@ def phrase_terms(postings: DataFrame, items: DataFrame) -> DataFrame:
                  .alias("terms")))
 
 
-def rarest_terms(phrases: DataFrame, window: int) -> DataFrame:
-    """The two rarest words of every window of each phrase, once for all windows that share them.
+def rarest_terms(phrases: DataFrame, window: int, most: int) -> DataFrame:
+    """``phrase, term, offset, needed``: the ``most`` rarest words of every window of each phrase, each word once.
 
     A window with a word that no document has can't occur and is left out.
     """
     length = F.least(F.size("terms"), F.lit(window))
-    by_rarity = F.transform(F.sequence(F.lit(1), F.size("terms") - length + 1), lambda start: F.array_sort(
-        F.transform(F.slice("terms", start, length), lambda t: F.struct(t["n"], t["offset"], t["term"]))))
+    by_rarity = F.transform(F.sequence(F.lit(1), F.size("terms") - length + 1), lambda start: F.slice(F.array_sort(
+        F.transform(F.slice("terms", start, length), lambda t: F.struct(t["n"], t["offset"], t["term"]))), 1, most))
     possible = F.filter(by_rarity, lambda w: w[0]["n"] > 0)
-    pairs = F.array_distinct(F.transform(possible, lambda w: F.struct(
-        w[0].alias("rarest"), F.coalesce(F.get(w, F.lit(1)), w[0]).alias("next"))))
-    return phrases.select("phrase", F.explode(pairs).alias("w")).select(
-        "phrase", F.col("w.rarest.term").alias("term"), F.col("w.rarest.offset").alias("offset"),
-        F.col("w.next.term").alias("next_term"), F.col("w.next.offset").alias("next_offset"))
+    return phrases.select("phrase", F.least(length, F.lit(most)).alias("needed"),
+                          F.explode(F.array_distinct(F.flatten(possible))).alias("w")).select(
+        "phrase", "needed", "w.term", "w.offset")
 
 
 def exact_matches(postings: DataFrame, phrases: DataFrame, window: int = WINDOW) -> DataFrame:
     """Stretches of documents that equal ``window`` or more consecutive words of a phrase, or all of a shorter one.
 
     Returns ``key_a, key_b, phrase, item_id, start, length``, a row per window:
-    ``start`` is the place of its first word.
+    ``start`` is the place of its first word. The lists of the rarest words are intersected by counting how many of
+    them agree on where the phrase begins. All words are then looked up, in the documents that are left.
     """
     spark = postings.sparkSession
     phrases = materialize(phrases, spark, "phrase-terms")
-    rarest = materialize(rarest_terms(phrases, window), spark, "rarest")
-    begins = materialize(postings.join(rarest, "term").select(
-        *KEYS, "phrase", (F.col("at") - F.col("offset")).alias("shift"), F.col("next_term").alias("term"),
-        (F.col("at") - F.col("offset") + F.col("next_offset")).alias("at")).distinct(), spark, "begins")
-
-    def intersect(wanted: DataFrame) -> DataFrame:
-        """The rows of ``wanted`` whose term stands at that place in that document."""
-        lists = postings.join(wanted.select("term").distinct(), "term", "left_semi")
-        return wanted.join(lists, ["term", *KEYS, "at"])
-
-    likely = materialize(intersect(begins).select(*KEYS, "phrase", "shift").distinct(), spark, "likely")
+    rarest = materialize(rarest_terms(phrases, window, RAREST), spark, "rarest")
+    agreeing = (postings.join(rarest, "term")
+                .groupBy(*KEYS, "phrase", (F.col("at") - F.col("offset")).alias("shift"), "needed")
+                .agg(F.count(F.lit(1)).alias("n")).where("n >= needed"))
+    likely = materialize(agreeing.select(*KEYS, "phrase", "shift"), spark, "likely")
     terms = phrases.select("item_id", "phrase", F.size("terms").alias("size"), F.explode("terms").alias("t"))
-    wanted = materialize(likely.join(terms, "phrase").select(
+    wanted = likely.join(terms, "phrase").select(
         *KEYS, "phrase", "item_id", "size", "shift", F.col("t.term").alias("term"), F.col("t.offset").alias("offset"),
-        (F.col("shift") + F.col("t.offset")).alias("at")).where("at >= 0"), spark, "wanted")
+        (F.col("shift") + F.col("t.offset")).alias("at"))
+    lists = postings.join(likely.select(*KEYS).distinct(), KEYS, "left_semi")
     length = F.least("size", F.lit(window))
-    places = F.array_sort(F.collect_set("offset"))
     # Of sorted different offsets, those from i on are consecutive if the last is i's plus the length less one.
     starts = F.filter("offsets", lambda at, i: F.get("offsets", i + length - 1) == at + length - 1)
-    return (intersect(wanted).groupBy(*KEYS, "phrase", "item_id", "size", "shift").agg(places.alias("offsets"))
+    return (wanted.join(lists, ["term", *KEYS, "at"]).groupBy(*KEYS, "phrase", "item_id", "size", "shift")
+            .agg(F.array_sort(F.collect_set("offset")).alias("offsets"))
             .select(*KEYS, "phrase", "item_id", "shift", length.alias("length"), F.explode(starts).alias("offset"))
             .select(*KEYS, "phrase", "item_id", (F.col("shift") + F.col("offset")).alias("start"), "length"))
 
