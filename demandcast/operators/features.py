@@ -49,6 +49,21 @@ def demand_trends(panel: DataFrame) -> DataFrame:
     )
 
 
+def recent_features(panel: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """The six short-range demand features from a zone's rows in hour order, before any fill."""
+    w = zone_window()
+    w24 = w.rowsBetween(-23, 0)
+    d = F.col("demand")
+    lag1 = F.lag(d, 1).over(w).cast("double")
+    return panel.select(
+        "zone_id", "hour", "demand", lag1.alias("demand_lag_1h"),
+        F.lag(d, 24).over(w).cast("double").alias("demand_lag_24h"),
+        F.lag(d, 168).over(w).cast("double").alias("demand_lag_168h"),
+        F.avg(d).over(w24).alias("demand_rolling_mean_24h"),
+        F.stddev_samp(d).over(w24).alias("demand_rolling_std_24h"),
+        (d - lag1).alias("demand_change_1h"), *carry)
+
+
 def flat_features(panel: DataFrame, weather: DataFrame, condition_columns: list[str]) -> DataFrame:
     """Panel, normalised demand, weather, calendar, lags, rolling and changes as flat columns, unfilled.
 

@@ -19,26 +19,25 @@ SPAN_START = "2024-01-01 00:00:00"
 SPAN_END = "2024-07-01 00:00:00"
 
 
-def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPAN_END,
-                       time_col: str = "tpep_pickup_datetime", zone_col: str = "PULocationID") -> DataFrame:
-    """One row per (zone_id, hour) with at least one trip in ``[start, end]``.
+def vendor_counts(trips: DataFrame, start: str = SPAN_START, end: str = SPAN_END,
+                  time_col: str = "tpep_pickup_datetime", zone_col: str = "PULocationID") -> DataFrame:
+    """Trips in ``[start, end]`` per zone, hour and vendor, with their distances: sums that add up over batches.
 
-    ``demand`` and ``trip_count`` count non-null vendors. Trips are first
-    reduced to one row per zone, hour and vendor, so only plain sums and
-    counts touch them and the second shuffle carries a few rows per hour. The holiday flag is
-    derived from the hour after aggregating, so it costs one expression per
-    panel row, not per trip. The filter is on the raw pickup time so it
-    reaches the Parquet scan.
+    The filter is on the raw pickup time so it reaches the Parquet scan.
     """
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     kept = (trips.where((F.col(time_col) >= lo) & (F.col(time_col) <= hi) & F.col(zone_col).isNotNull())
             .select(F.col(zone_col).cast("int").alias("zone_id"),
                     floor_hour(F.col(time_col)).alias("hour"),
-                    F.col("VendorID").alias("vendor"),
+                    F.col("VendorID").cast("long").alias("vendor"),
                     F.col("trip_distance").alias("distance")))
-    by_vendor = kept.groupBy("zone_id", "hour", "vendor").agg(
+    return kept.groupBy("zone_id", "hour", "vendor").agg(
         F.count("vendor").alias("demand"), F.count("distance").alias("measured"), F.sum("distance").alias("distance"))
-    agg = by_vendor.groupBy("zone_id", "hour").agg(
+
+
+def panel_of_counts(counts: DataFrame) -> DataFrame:
+    """The panel of vendor counts with one row per zone, hour and vendor."""
+    agg = counts.groupBy("zone_id", "hour").agg(
         F.sum("demand").alias("demand"),
         F.count("vendor").alias("unique_vendors"),
         F.try_divide(F.sum("distance"), F.sum("measured")).alias("avg_distance"),
@@ -50,6 +49,19 @@ def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPA
     )
 
 
+def hourly_zone_demand(trips: DataFrame, start: str = SPAN_START, end: str = SPAN_END,
+                       time_col: str = "tpep_pickup_datetime", zone_col: str = "PULocationID") -> DataFrame:
+    """One row per (zone_id, hour) with at least one trip in ``[start, end]``.
+
+    ``demand`` and ``trip_count`` count non-null vendors. Trips are first
+    reduced to one row per zone, hour and vendor, so only plain sums and
+    counts touch them and the second shuffle carries a few rows per hour. The holiday flag is
+    derived from the hour after aggregating, so it costs one expression per
+    panel row, not per trip.
+    """
+    return panel_of_counts(vendor_counts(trips, start, end, time_col, zone_col))
+
+
 def daily_demand(panel: DataFrame) -> DataFrame:
     """Daily demand per zone plus one city row per day (zone_id null), as ``(zone_id, ds, y)``.
 

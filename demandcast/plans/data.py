@@ -15,9 +15,11 @@ from demandcast.functions.holidays import holiday_dates
 from demandcast.functions.scores import demand_score, score_category
 from demandcast.operators import cleaning, features as feature_ops, panel as panel_ops
 from demandcast.operators.requests import parse_request_time
+from demandcast.operators.panel_table import PanelTable
 from demandcast.plans import inputs
 from demandcast.plans.sql import CLEAN_TRIP_ROWS_SQL, CLEAN_WEATHER_SQL, PANEL_SQL, TRIP_UNION_SQL, holiday_sql
-from demandcast.session import materialize
+from demandcast.session import fresh_path, materialize
+from demandcast.sources.readers import canonical_trip_columns
 
 
 def union_trip_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,6 +105,31 @@ def hourly_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 HOURLY_ZONE_DEMAND_SQL = PANEL_SQL
 
 
+def merge_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the late-reported trips into the written panel; returns every zone-hour that they change."""
+    table = PanelTable(spark, fresh_path(spark, "panel_table"))
+    for batch in ("trip_records", "trip_backfill"):
+        trips = canonical_trip_columns(inputs.raw(spark, source_dir, batch))
+        table.merge(batch, cleaning.clean_trip_rows(trips))
+    return table.changes("trip_backfill")
+
+
+MERGE_BACKFILL_SQL = f"""
+WITH late AS (
+  SELECT PULocationID::INT AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS hour, count(VendorID) AS late
+  FROM trip_backfill
+  WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-07-01 00:00:00'
+    AND NOT (PULocationID IN (264, 265) AND DOLocationID IN (264, 265))
+    AND NOT (total_amount = 0 AND trip_distance = 0)
+  GROUP BY 1, 2
+)
+SELECT zone_id, hour, CASE WHEN demand = late THEN 'added' ELSE 'changed' END AS change,
+       nullif(demand - late, 0)::BIGINT AS demand_before, demand::BIGINT AS demand_after, unique_vendors, avg_distance,
+       total_distance
+FROM late JOIN ({PANEL_SQL}) p USING (zone_id, hour)
+"""
+
+
 def demand_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand per zone and hour beside the previous panel row and the trailing 24-row mean and spread."""
     return feature_ops.demand_trends(inputs.panel(spark, source_dir))

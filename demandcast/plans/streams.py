@@ -8,83 +8,52 @@ per-batch sinks.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.holidays import holiday_flag
 from demandcast.session import fresh_path, use_utc
 from demandcast.sources import schemas
 from demandcast.streaming.core import (
-    RECENT_COLUMNS, batch_writer, ingest_trips, latest_by_key, panel_stream, recent_features, run_available,
-    stream_glob,
+    RECENT_COLUMNS, batch_writer, follow_panel, ingest_trips, latest_by_key, run_available, stream_glob,
 )
 
-def stream_trip_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest arriving trip files as a stream; returns the cleaned trip table."""
-    use_utc(spark)
-    root = fresh_path(spark, "stream_trips")
-    ingest_trips(spark, source_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/clean").drop("batch_id")
-
 
-def _finish_panel(df: DataFrame) -> DataFrame:
-    return df.select("zone_id", "hour", "demand", F.col("demand").alias("trip_count"), "unique_vendors",
-                     "avg_distance", "total_distance", holiday_flag("hour").alias("is_holiday"))
+def stream_trip_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest arriving trip files as a stream; returns the cleaned trip table.
 
-
-def stream_hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hourly zone panel maintained over trips arriving as a stream."""
+    ``root`` is the stream's folder; a run with the same one goes on where the last stopped. So it is with all streams here.
+    """
     use_utc(spark)
-    root = fresh_path(spark, "stream_panel")
+    root = root or fresh_path(spark, "stream_trips")
     ingest_trips(spark, source_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_ingest_checkpoint")
-    clean = spark.readStream.schema(_clean_schema(spark, f"{root}/clean")).parquet(f"{root}/clean")
-    write = batch_writer(f"{root}/panel_updates")
-    run_available(panel_stream(clean).writeStream.outputMode("update").foreachBatch(write),
-                  f"{root}/_panel_checkpoint")
-    return _finish_panel(latest_by_key(spark.read.parquet(f"{root}/panel_updates"), ["zone_id", "hour"]))
+    return spark.read.parquet(f"{root}/clean").drop("batch_id")
 
 
-def _clean_schema(spark: SparkSession, path: str):
-    return spark.read.parquet(path).drop("batch_id").schema
+def stream_hourly_demand(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The hourly zone panel maintained over trips arriving as a stream."""
+    use_utc(spark)
+    return follow_panel(spark, source_dir, root or fresh_path(spark, "stream_panel")).panel().drop("day")
 
 
-def stream_recent_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The six demand features of every panel row, kept current as panel rows arrive.
+def stream_recent_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The six demand features of every panel row, kept current as late trips revise the panel.
 
-    Each micro-batch of panel updates names the zones it touched; their
-    features are recomputed from the panel as written so far, and the rows
-    from the earliest touched hour on are written as that batch's version,
-    so late and revised rows also refresh the rows after them. The state
-    read per zone is the zone's own panel rows, bounded by its hours.
+    The panel's revisions are read as a stream. Each micro-batch writes a new version of the rows within
+    reach of the revised days and reads no other part of a zone's history. It computes them from the panel as it stands, so
+    a revision that is read twice does no harm.
     """
     use_utc(spark)
-    root = fresh_path(spark, "stream_recent")
-    ingest_trips(spark, source_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_ingest_checkpoint")
-    clean = spark.readStream.schema(_clean_schema(spark, f"{root}/clean")).parquet(f"{root}/clean")
-    run_available(panel_stream(clean).writeStream.outputMode("update")
-                  .foreachBatch(batch_writer(f"{root}/panel_updates")), f"{root}/_panel_checkpoint")
-    updates_path = f"{root}/panel_updates"
-    schema = spark.read.parquet(updates_path).schema
-    write = batch_writer(f"{root}/feature_updates")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.groupBy("zone_id").agg(F.min("hour").alias("_from"))
-        panel = latest_by_key(spark.read.parquet(updates_path).where(F.col("batch_id") <= F.lit(batch_id)),
-                              ["zone_id", "hour"]).join(touched, "zone_id", "left_semi")
-        feats = recent_features(panel).join(touched, "zone_id")
-        w = Window.partitionBy("zone_id").orderBy("hour")
-        ranked = feats.withColumn("_pos", F.row_number().over(w))
-        first = ranked.where(F.col("hour") >= F.col("_from")).groupBy("zone_id").agg(F.min("_pos").alias("_p0"))
-        out = ranked.join(first, "zone_id").where(F.col("_pos") >= F.col("_p0")).drop("_pos", "_p0", "_from")
-        write(out, batch_id)
-
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(updates_path)
-    run_available(stream.writeStream.foreachBatch(each), f"{root}/_feature_checkpoint")
+    root = root or fresh_path(spark, "stream_recent")
+    table, write = follow_panel(spark, source_dir, root), batch_writer(f"{root}/feature_updates")
+    revisions = spark.readStream.schema("zone_id int, day date").parquet(f"{root}/revisions")
+    run_available(revisions.writeStream.foreachBatch(
+        lambda batch, batch_id: write(table.recent_features(batch.select("zone_id", "day").distinct()), batch_id)),
+        f"{root}/_feature_checkpoint")
     return latest_by_key(spark.read.parquet(f"{root}/feature_updates"), ["zone_id", "hour"]).select(
         "zone_id", "hour", "demand", *RECENT_COLUMNS)
 
 
-def stream_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_predictions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Answers to prediction requests arriving as a stream, each request answered exactly once."""
     from demandcast.models import calendar as cal
     from demandcast.models import nowcast as nc
@@ -92,7 +61,7 @@ def stream_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     cal_model, _ = cal.load(spark, model_plans.calendar_bundle(spark, source_dir))
     meta, scaler = nc.load(spark, model_plans.nowcast_bundle(spark, source_dir))
-    root = fresh_path(spark, "stream_answers")
+    root = root or fresh_path(spark, "stream_answers")
     answers = f"{root}/answers"
     write = batch_writer(answers)
 

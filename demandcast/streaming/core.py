@@ -1,4 +1,4 @@
-"""Streaming building blocks: fixed-schema file streams, idempotent batch sinks and the live panel.
+"""Streaming building blocks: fixed-schema file streams, idempotent batch sinks and the panel that follows them.
 
 Every stream reads files with a fixed schema, keeps its progress in a
 checkpoint under the shared folder and writes through ``foreachBatch``
@@ -9,18 +9,16 @@ whose rows are revised are read back as the latest version of each key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.calendar import floor_hour
 from demandcast.operators import cleaning
-from demandcast.operators.features import zone_window
+from demandcast.operators.panel_table import PanelTable
 from demandcast.sources import schemas
 from demandcast.sources.readers import canonical_trip_columns
 
-SPAN_START = "2024-01-01 00:00:00"
-SPAN_END = "2024-07-01 00:00:00"
-
 RECENT_COLUMNS = ["demand_lag_1h", "demand_lag_24h", "demand_lag_168h", "demand_rolling_mean_24h",
                   "demand_rolling_std_24h", "demand_change_1h"]
 
@@ -59,35 +57,38 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-def ingest_trips(spark: SparkSession, source_dir: str, clean_path: str, reject_path: str, checkpoint: str):
-    """Stream the trip files into the cleaned trip table and its quarantine."""
+def ingest_trips(spark: SparkSession, source_dir: str, clean_path: str, reject_path: str, checkpoint: str,
+                 then: Callable[[DataFrame, int], None] | None = None):
+    """Stream the trip files into the cleaned trip table and its quarantine.
+
+    ``then`` gets the written clean rows of every batch and the batch id. After a failure the whole batch
+    comes again under the same id, so ``then`` must replace what it did for it.
+    """
     clean_write = batch_writer(clean_path)
     reject_write = batch_writer(reject_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        clean_write(cleaning.clean_trip_rows(batch), batch_id)
+        clean = cleaning.clean_trip_rows(batch)
+        clean_write(clean, batch_id)
         reject_write(cleaning.trip_rejects(batch), batch_id)
         batch.unpersist()
+        if then is not None:
+            then(spark.read.schema(clean.schema).parquet(f"{clean_path}/batch_id={batch_id}"), batch_id)
 
     run_available(_trip_stream(spark, source_dir).writeStream.foreachBatch(each), checkpoint)
 
 
-def panel_stream(trips: DataFrame, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
-    """Streaming hourly panel; state holds one entry per (zone, hour) of the span, so it is bounded.
+def follow_panel(spark: SparkSession, source_dir: str, root: str) -> PanelTable:
+    """Ingest trips under ``root`` and merge each batch into the panel table there.
 
-    No watermark: rows may arrive years late and none inside the span may
-    be dropped. Distinct vendors are exact, as the size of the vendor set.
+    The zones and days that a batch touches are written as its revisions, for streams
+    that follow the panel.
     """
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    t = F.col("tpep_pickup_datetime")
-    kept = trips.where((t >= lo) & (t <= hi) & F.col("PULocationID").isNotNull()).select(
-        F.col("PULocationID").cast("int").alias("zone_id"), floor_hour(t).alias("hour"),
-        "VendorID", "trip_distance")
-    return kept.groupBy("zone_id", "hour").agg(
-        F.count("VendorID").alias("demand"), F.size(F.collect_set("VendorID")).cast("bigint").alias("unique_vendors"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.coalesce(F.sum("trip_distance"), F.lit(0.0)).alias("total_distance"))
+    table, revise = PanelTable(spark, f"{root}/table"), batch_writer(f"{root}/revisions")
+    ingest_trips(spark, source_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_ingest_checkpoint",
+                 lambda clean, batch_id: revise(table.merge(str(batch_id), clean), batch_id))
+    return table
 
 
 def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,18 +96,3 @@ def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
     best = F.max_by(F.struct(*others), F.col("batch_id")).alias("r")
     return df.groupBy(*keys).agg(best).select(*keys, "r.*")
-
-
-def recent_features(panel: DataFrame) -> DataFrame:
-    """The six short-range demand features from a zone's rows in hour order, before any fill."""
-    w = zone_window()
-    w24 = w.rowsBetween(-23, 0)
-    d = F.col("demand")
-    lag1 = F.lag(d, 1).over(w).cast("double")
-    return panel.select(
-        "zone_id", "hour", "demand", lag1.alias("demand_lag_1h"),
-        F.lag(d, 24).over(w).cast("double").alias("demand_lag_24h"),
-        F.lag(d, 168).over(w).cast("double").alias("demand_lag_168h"),
-        F.avg(d).over(w24).alias("demand_rolling_mean_24h"),
-        F.stddev_samp(d).over(w24).alias("demand_rolling_std_24h"),
-        (d - lag1).alias("demand_change_1h"))

@@ -14,12 +14,13 @@ KEYED = {
     "daily_demand": ["zone_id", "ds"],
     "demand_scores": ["zone_id", "hour"],
     "holiday_calendar": ["holiday_date"],
+    "merge_backfill": ["zone_id", "hour"],
 }
 
 
 @pytest.mark.parametrize("name", ["union_trip_batches", "clean_trips", "trip_rejects", "hourly_weather",
                                   "hourly_zone_demand", "demand_trends", "daily_demand", "holiday_calendar",
-                                  "demand_scores"])
+                                  "demand_scores", "merge_backfill"])
 def test_matches_sql(spark, mid_dir, name):
     job = getattr(data, name)
     sql = getattr(data, f"{name.upper()}_SQL")

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from demandcast.plans import data, streams
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+
+from demandcast.operators.features import recent_features
+from demandcast.operators.panel import hourly_zone_demand
+from demandcast.operators.panel_table import PanelTable
+from demandcast.plans import data, inputs, streams
 from demandcast.session import fresh_path
 from demandcast.streaming.core import ingest_trips
 from tests.oracle import assert_same
@@ -14,7 +21,6 @@ def test_stream_panel_equals_batch(spark, small_dir):
 
 
 def test_stream_recent_features_equal_batch(spark, small_dir):
-    from demandcast.streaming.core import recent_features
     batch = recent_features(data.hourly_zone_demand(spark, small_dir))
     assert_same(streams.stream_recent_features(spark, small_dir), batch.toPandas(), key=["zone_id", "hour"])
 
@@ -33,3 +39,45 @@ def test_ingest_restart_is_idempotent(spark, small_dir):
 def test_stream_answers_each_request_once(spark, small_dir):
     out = streams.stream_predictions(spark, small_dir)
     assert out.count() == out.select("request_id").distinct().count()
+
+
+def test_streams_go_on_after_a_failure_and_with_a_late_file(spark, small_dir, tmp_path, monkeypatch):
+    """A batch that failed after it was merged comes again, then a file with early hours arrives."""
+    source, root = tmp_path / "source", fresh_path(spark, "resumed")
+    source.mkdir()
+    trips = pq.read_table(f"{small_dir}/trip_records.parquet")
+    pq.write_table(trips.slice(600), source / "trip_records.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/trip_backfill.parquet"), source / "trip_backfill.parquet")
+    merge = PanelTable.merge
+
+    def merge_and_fail(self, batch, rows):
+        merge(self, batch, rows)
+        raise RuntimeError("stopped after the merge")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(PanelTable, "merge", merge_and_fail)
+        with pytest.raises(PySparkException):
+            streams.stream_recent_features(spark, str(source), root)
+    streams.stream_recent_features(spark, str(source), root)
+    pq.write_table(trips.slice(0, 600), source / "trip_records_late.parquet")
+    features = streams.stream_recent_features(spark, str(source), root)
+    panel = data.hourly_zone_demand(spark, small_dir)
+    assert_same(features, recent_features(panel).toPandas(), key=["zone_id", "hour"])
+    assert_same(PanelTable(spark, f"{root}/table").panel().drop("day"), panel.toPandas(), key=["zone_id", "hour"])
+
+
+def test_late_trip_reaches_few_days(spark, small_dir):
+    table = PanelTable(spark, fresh_path(spark, "late_trip"))
+    trips = inputs.clean_trip_rows(spark, small_dir).where("PULocationID IN (161, 237)").cache()
+    late = trips.where("PULocationID = 161 AND tpep_pickup_datetime >= '2024-02-01'").orderBy("tpep_pickup_datetime").limit(1)
+    first = late.first()
+    table.merge("early", trips.exceptAll(late))
+    assert table.merge("late", late).count() == 1
+    again = table.merge("late", late)
+    full = recent_features(hourly_zone_demand(trips)).toPandas().set_index(["zone_id", "hour"]).sort_index()
+    got = table.recent_features(again).toPandas().set_index(["zone_id", "hour"]).sort_index()
+    own = full.loc[161]
+    at = own.index.searchsorted(first.tpep_pickup_datetime.replace(minute=0, second=0))
+    assert set(own.index[at:at + 169]) <= set(got.loc[161].index)
+    assert set(got.index.get_level_values(0)) == {161} and len(got) <= 168 + 3 * 24
+    assert (got.fillna(-1) - full.loc[got.index].fillna(-1)).abs().max().max() < 1e-9
