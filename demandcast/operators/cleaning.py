@@ -10,7 +10,7 @@ first rule that removed them, so the two outputs partition the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import floor_hour
@@ -154,3 +154,20 @@ def one_weather_row_per_hour(hourly: DataFrame) -> DataFrame:
     others = [c for c in hourly.columns if c not in ("hour", "weather_id")]
     best = F.min(F.struct(F.col("weather_id"), *[F.col(c) for c in others])).alias("w")
     return hourly.groupBy("hour").agg(best).select("hour", "w.*").select(*hourly.columns)
+
+
+def weather_from(weather: DataFrame, start: str, hours: int, columns: list[str]) -> DataFrame:
+    """``columns`` of ``weather`` for each of the ``hours`` from ``start`` on.
+
+    An hour without weather takes that of the latest earlier hour, also from before ``start``. ``weather`` has one
+    row per hour at most. Only its last row before ``start`` and those of the asked hours are put in order.
+    """
+    first = F.lit(start).cast("timestamp_ntz")
+    step = F.expr("INTERVAL '1' HOUR")
+    grid = weather.sparkSession.range(hours).select((first + step * F.col("id")).alias("hour"), F.lit(True).alias("asked"))
+    values = F.struct(*columns).alias("values")
+    earlier = weather.where(F.col("hour") < first).agg(F.max("hour").alias("hour"), F.max_by(values, "hour").alias("values"))
+    known = weather.where(F.col("hour") >= first).select("hour", values)
+    rows = grid.join(known, "hour", "left").unionByName(earlier, allowMissingColumns=True)
+    latest = F.last("values", ignorenulls=True).over(Window.orderBy(F.col("hour").asc_nulls_first()))
+    return rows.select("hour", "asked", latest.alias("values")).where("asked").select("hour", "values.*")

@@ -196,3 +196,19 @@ def feature(name: str) -> Column:
         return F.col("conditions")[name]
     where = FEATURE_LOCATION.get(name)
     return F.col(where)[name] if where else F.col(name)
+
+
+def flatten_maps(features: DataFrame, condition_columns: list[str]) -> DataFrame:
+    """The feature table with every map entry as a column of its own, named by its key."""
+    keys = [*WEATHER_VALUES, *condition_columns, *CALENDAR_KEYS, *LAG_KEYS, *ROLLING_KEYS]
+    return features.select(*TOP_COLUMNS, *[feature(k).alias(k) for k in keys])
+
+
+def rebuild_features(flat: DataFrame) -> DataFrame:
+    """The feature table from flat columns in any order and of any type, text too; ``flatten_maps`` undone.
+
+    Text parses to the number or time it was written from, and an absent value stays null.
+    """
+    whole = {"zone_id": "int", "is_holiday": "int", "unique_vendors": "bigint", "demand": "bigint", "hour": "timestamp_ntz"}
+    conditions = sorted(c for c in flat.columns if c.startswith("weather_"))
+    return pack_maps(flat.withColumns({c: F.col(c).cast(whole.get(c, "double")) for c in TOP_COLUMNS}), conditions)

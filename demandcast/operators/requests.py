@@ -71,6 +71,24 @@ def history_checks(history: Column | str, required: list[str] = LIVE_KEYS,
             "error": error}
 
 
+def complete_history(history: Column, names: list[str],
+                     length: int = HISTORY_LENGTH) -> tuple[dict[str, Column], Column]:
+    """The last ``length`` values of each named feature of a map, and the names of those it lacks.
+
+    A feature that is absent, null or empty is 0 throughout, and so is a null value. A
+    short array repeats its last value.
+    """
+    def complete(name: str) -> Column:
+        sent = F.transform(F.coalesce(history[name], F.array().cast("array<double>")),
+                           lambda v: F.coalesce(v, F.lit(0.0)))
+        last = F.coalesce(F.try_element_at(sent, F.lit(-1)), F.lit(0.0))
+        padded = F.concat(sent, F.array_repeat(last, F.greatest(F.lit(length) - F.size(sent), F.lit(0))))
+        return F.slice(padded, -length, length)
+
+    lacking = F.array(*[F.when(F.coalesce(F.array_size(history[n]), F.lit(0)) == 0, F.lit(n)) for n in names])
+    return {n: complete(n) for n in names}, F.array_compact(lacking)
+
+
 def parse_weather_payloads(payloads: DataFrame, body_schema) -> DataFrame:
     """One typed observation per stored response, or a parse error; no row fails the job."""
     body = F.from_json(F.col("body"), body_schema)

@@ -19,7 +19,8 @@ from demandcast.operators.panel_table import PanelTable
 from demandcast.plans import inputs
 from demandcast.plans.sql import CLEAN_TRIP_ROWS_SQL, CLEAN_WEATHER_SQL, PANEL_SQL, TRIP_UNION_SQL, holiday_sql
 from demandcast.session import fresh_path, materialize
-from demandcast.sources.readers import canonical_trip_columns
+from demandcast.sources.readers import canonical_trip_columns, read_csv
+from demandcast.sources.writers import write_table
 
 
 def union_trip_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,6 +151,15 @@ def build_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(inputs.feature_table(spark, source_dir), spark, "features")
 
 
+def export_features_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the feature table as CSV files with a header; returns what the files hold."""
+    features, conditions = inputs.feature_bundle(spark, source_dir)
+    flat = feature_ops.flatten_maps(features, conditions)
+    text = flat.withColumn("hour", F.date_format("hour", "yyyy-MM-dd HH:mm:ss"))
+    path = write_table(text, fresh_path(spark, "features_csv"), fmt="csv")
+    return feature_ops.rebuild_features(read_csv(spark, path))
+
+
 def fill_gaps_global(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table with the table-wide gap fill in (zone_id, hour) order."""
     return inputs.feature_table(spark, source_dir, fill="global")

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.calendar import training_calendar
+from demandcast.functions.holidays import holiday_flag
 from demandcast.functions.scores import demand_score, score_category
 from demandcast.models import calendar as cal
 from demandcast.models import covariate as cov
@@ -21,8 +23,8 @@ from demandcast.models import seasonal, store
 from demandcast.models import var as var_model
 from demandcast.operators import evaluation as ev
 from demandcast.operators import requests as req
-from demandcast.operators import scaling, sequences, splits
-from demandcast.operators.features import feature
+from demandcast.operators import cleaning, scaling, sequences, splits
+from demandcast.operators.features import WEATHER_VALUES, feature
 from demandcast.operators.panel import city_hourly_series, daily_demand
 from demandcast.operators.profile import eligible_zones
 from demandcast.plans import inputs
@@ -30,8 +32,6 @@ from demandcast.plans import requests as req_plans
 from demandcast.plans.reports import stored_features
 from demandcast.session import fresh_path, materialize
 
-# Shorter boosting run used by the registered jobs; cal.TREE_PARAMS holds the full settings.
-QUICK_TREES = {"maxIter": 30, "stepSize": 0.3}
 _BUNDLES: dict[tuple, str] = {}
 
 
@@ -58,12 +58,11 @@ def _split_metrics(scored: DataFrame, actual: str, predicted: str, splits_order=
 def _calendar_training(spark, source_dir, params=None):
     panel = materialize(inputs.panel(spark, source_dir), spark, "panel")
     labelled = cal.with_features(splits.split_by_quantile(panel))
-    model = cal.fit(labelled.where(F.col("split") == "train"), params=params or QUICK_TREES)
     path = fresh_path(spark, "calendar_model")
-    scored = cal.predict(model, labelled)
-    metrics = _split_metrics(scored, "demand", "demand_pred")
-    rows = [r.asDict() for r in metrics.collect()]
-    cal.save(spark, model, path, {"params": {**cal.TREE_PARAMS, **(params or QUICK_TREES)}, "metrics": rows})
+    cal.save(spark, cal.fit(labelled.where(F.col("split") == "train"), params=params), path,
+             {"params": {**cal.TREE_PARAMS, **(params or {})}})
+    metrics = _split_metrics(cal.predict(cal.load(spark, path)[0], labelled), "demand", "demand_pred")
+    store.save_meta(spark, path + "/report", {"metrics": [r.asDict() for r in metrics.collect()]})
     return path
 
 
@@ -73,9 +72,8 @@ def calendar_bundle(spark: SparkSession, source_dir: str) -> str:
 
 def train_calendar_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, save and report the long-range calendar model per split (rows, rmse, mae, r2)."""
-    path = calendar_bundle(spark, source_dir)
-    _, meta = cal.load(spark, path)
-    rows = [(m["split"], m["rows"], m["rmse"], m["mae"], m["r2"]) for m in meta["metrics"]]
+    report = store.load_meta(spark, calendar_bundle(spark, source_dir) + "/report")
+    rows = [(m["split"], m["rows"], m["rmse"], m["mae"], m["r2"]) for m in report["metrics"]]
     return spark.createDataFrame(rows, "split string, rows bigint, rmse double, mae double, r2 double")
 
 
@@ -208,6 +206,37 @@ def train_covariate_forecaster(spark: SparkSession, source_dir: str) -> DataFram
     return spark.createDataFrame(rows, "split string, windows bigint, rmse double, mae double, r2 double")
 
 
+def forecast_covariates(spark: SparkSession, path: str, features: DataFrame, weather: DataFrame,
+                        start: str) -> DataFrame:
+    """Hourly demand of every zone of a saved covariate model from ``start`` on.
+
+    Past covariates are those of a zone's last rows before ``start``. The future ones are the calendar's
+    and those of ``weather``. They are the same for all zones: a row per hour of the forecast, which goes into the plan as a constant.
+    """
+    meta = store.load_meta(spark, path)
+    scaler, names, L, H = scaling.Scaler.from_json(meta["scaler"]), meta["covariates"], meta["L"], meta["H"]
+    known = [n for n in names if n in WEATHER_VALUES]
+    calendar = {**training_calendar("hour"), "is_holiday": holiday_flag("hour")}
+    coming = cleaning.weather_from(weather, start, H, known)
+    future = coming.select("hour", *[scaler.apply(n, F.col(n) if n in known else calendar[n]).cast("double").alias(n)
+                                     for n in names]).orderBy("hour").collect()
+    past = sequences.latest_windows(features.where(F.col("hour") < F.lit(start).cast("timestamp_ntz")), names, L,
+                                    source=lambda n: scaler.apply(n, feature(n)))
+    x, _, _ = cov.design(L, H, meta["zones"])
+    rows = past.where(F.col("zone_id").isin(meta["zones"])).select("zone_id", F.col("inputs").alias("past"), F.array(
+        *[F.array(*[F.lit(row[n]).cast("double") for n in names]) for row in future]).alias("future"))
+    hour = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("i"))
+    return rows.select("zone_id", F.posexplode(cov.scorer(meta["coef"])(x)).alias("i", "demand")).select(
+        "zone_id", hour.alias("hour"), "demand")
+
+
+def predict_covariate_demand(spark: SparkSession, source_dir: str, start: str = inputs.SPAN_END) -> DataFrame:
+    """The next day's demand per eligible zone and hour from the saved covariate model."""
+    weather = inputs.hourly_weather(spark, source_dir, "1900-01-01 00:00:00", "9999-12-31 00:00:00")
+    return forecast_covariates(spark, covariate_bundle(spark, source_dir), inputs.feature_table(spark, source_dir),
+                               cleaning.one_weather_row_per_hour(weather), start)
+
+
 def covariate_learning_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and validation loss per iteration of the covariate model, with the best iteration marked."""
     report = store.load_meta(spark, covariate_bundle(spark, source_dir) + "/report")
@@ -361,6 +390,21 @@ def answer_requests(requests: DataFrame, cal_model, meta: dict, scaler) -> DataF
                       model_used.alias("model_used"), error.alias("error"))
 
 
+def predict_partial_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers to short-range requests whose history was refused, from a history completed with defaults."""
+    meta, scaler = nc.load(spark, nowcast_bundle(spark, source_dir))
+    short = req_plans.short_requests(spark, source_dir)
+    refused = short.where(req.history_checks("historical_features")["error"].isNotNull())
+    names = [c for c in meta["columns"] if c != "demand"]
+    arrays, defaulted = req.complete_history(F.col("historical_features"), names)
+    arrays["demand"] = F.array_repeat(F.lit(0.0), nc.L)
+    window = F.transform(F.sequence(F.lit(0), F.lit(nc.L - 1)),
+                         lambda i: F.array(*[F.get(arrays[c], i) for c in meta["columns"]]))
+    score = nc.scorer(meta["coef"], scaler, meta["columns"])
+    return refused.select("request_id", "zone_id", defaulted.alias("defaulted"),
+                          F.element_at(score(window), 1).alias("demand"))
+
+
 def score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The user-facing score of every valid request: from the model's demand, else the rule score."""
     answered = predict_requests(spark, source_dir)

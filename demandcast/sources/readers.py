@@ -19,14 +19,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(source_dir, name))
 
 
-def read_parquet_glob(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
-    """Read every Parquet file matching a glob as one table with a fixed schema."""
-    return spark.read.schema(schema).parquet(pattern)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file with a header row and a fixed schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header row; every column is text under its header's name."""
+    return spark.read.option("header", True).csv(path)
 
 
 def canonical_trip_columns(df: DataFrame) -> DataFrame:

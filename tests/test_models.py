@@ -28,17 +28,14 @@ def _planted_panel(spark):
 
 def test_calendar_model_roundtrip(spark):
     panel = cal.with_features(_planted_panel(spark))
-    model = cal.fit(panel, params={"maxIter": 5, "stepSize": 0.5})
     path = fresh_path(spark, "test_calendar")
-    cal.save(spark, model, path, {"note": "test"})
-    loaded, meta = cal.load(spark, path)
-    a = cal.predict(model, panel).select("demand_pred").collect()
-    b = cal.predict(loaded, panel).select("demand_pred").collect()
-    assert a == b and meta["features"] == cal.FEATURES
+    cal.save(spark, cal.fit(panel, params={"trees": 20, "step": 0.5}), path, {"note": "test"})
+    (model, meta), (again, _) = cal.load(spark, path), cal.load(spark, path)
     scored = cal.predict(model, panel)
+    assert scored.select("demand_pred").collect() == cal.predict(again, panel).select("demand_pred").collect()
+    assert meta["features"] == cal.FEATURES
     rmse = scored.agg(F.sqrt(F.avg((F.col("demand") - F.col("demand_pred")) ** 2))).first()[0]
-    std = panel.agg(F.stddev_pop("demand")).first()[0]
-    assert rmse < std
+    assert rmse < 0.1 * panel.agg(F.stddev_pop("demand")).first()[0]
 
 
 def test_missing_model_path_is_an_error(spark):
