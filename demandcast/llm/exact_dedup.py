@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from demandcast.llm.documents import UPPER, read_documents
 from demandcast.session import fresh_path, materialize
 
-INDEX_COLUMNS = "digest STRING, keep_id BIGINT, keep_row BIGINT, batch STRING"
+INDEX_COLUMNS = "digest STRING, keep_id BIGINT, batch STRING"
 
 
 @dataclass(frozen=True)
@@ -39,16 +39,16 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), 256)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """Decide for every row of ``docs`` whether it stays, and add new digests to the index.
 
-    Of equal texts within ``docs`` the row with the largest ``doc_id`` stays;
-    a text that the index already holds never stays, and ``keep_id`` then names
-    the document of the earlier batch. Of rows that repeat the same id and text
+    ``batch`` names these documents for good: a batch that is run again, after a failure or not, gives the same rows again and
+    adds nothing. Of equal texts within ``docs`` the row with the largest ``doc_id`` stays;
+    a text that the index holds from another batch never stays, and ``keep_id`` then names
+    the document there. Of rows that repeat the same id and text
     one stays. ``group_size`` counts the rows of this batch. Null ids rank last.
     """
     spark = docs.sparkSession
-    batch = uuid.uuid4().hex
     rows = materialize(docs.select(
         "doc_id", text_digest(F.col("text")).alias("digest"),
         F.monotonically_increasing_id().alias("row")), spark, "digests")
@@ -56,15 +56,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
               .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
     known = spark.table(index.table)
     fresh = groups.join(known.select("digest").hint("merge"), "digest", "left_anti")
-    (fresh.select("digest", F.col("keep.doc_id").alias("keep_id"), F.col("keep.row").alias("keep_row"),
-                  F.lit(batch).alias("batch"))
+    (fresh.select("digest", F.col("keep.doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
      .repartition(index.buckets, "digest")
      .write.mode("append").format("parquet")
      .bucketBy(index.buckets, "digest").sortBy("digest").saveAsTable(index.table))
-    sizes = groups.select("digest", "group_size")
-    return (rows.join(spark.table(index.table).join(sizes, "digest"), "digest")
-            .select("doc_id", "keep_id", "group_size",
-                    ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
+    own = F.col("batch") == batch
+    return (rows.join(spark.table(index.table).join(groups, "digest"), "digest")
+            .select("doc_id", F.when(own, F.col("keep.doc_id")).otherwise(F.col("keep_id")).alias("keep_id"), "group_size",
+                    (own & (F.col("row") == F.col("keep.row"))).alias("kept"),
                     F.col("digest").alias("text_sha256")))
 
 
@@ -72,4 +71,4 @@ def deduplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicate the whole table of documents into a new index."""
     name = f"digest_index_{uuid.uuid4().hex[:12]}"
     index = open_index(spark, name, fresh_path(spark, "digest-index"))
-    return deduplicate(read_documents(spark, source_dir), index)
+    return deduplicate(read_documents(spark, source_dir), index, "documents")

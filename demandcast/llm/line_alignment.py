@@ -151,6 +151,8 @@ def line_hashes(docs: DataFrame) -> DataFrame:
 def delete_copied_lines(docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` with copied lines taken out of ``text``, and ``deleted``: their positions.
 
+    A column of ``docs`` that has the name ``deleted`` gives way to it.
+
     Documents rank by id, those without one last; equal ids rank by a hash of
     the text. Every shared line pairs a document with the line's first holder
     alone, so pairs grow with the lines and not with the square of a group, and
@@ -182,7 +184,7 @@ def delete_copied_lines(docs: DataFrame) -> DataFrame:
     copied = (both.mapInPandas(align, "key_a long, key_b long, copied array<int>")
               .groupBy("key_a", "key_b").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("copied"))))
                                              .alias("deleted")))
-    names = [c for c in docs.columns]
+    names = [c for c in docs.columns if c.lower() != "deleted"]
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), *row_keys())
     kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("deleted", i)), "\n")
     text = F.when(F.size("deleted") > 0, kept).otherwise(F.col("doc.text")).alias("text")
@@ -191,6 +193,14 @@ def delete_copied_lines(docs: DataFrame) -> DataFrame:
         F.coalesce("deleted", F.array().cast("array<int>")).alias("deleted"))
 
 
+def drop_copied_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without copied lines, and without the documents of which no word is left; all columns stay."""
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("own")
+    left = delete_copied_lines(docs.select("doc_id", "text", own)).where(
+        (F.size("deleted") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[c if c in ("doc_id", "text") else F.col(f"own.`{c}`") for c in docs.columns])
+
+
 def align_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents without the lines they copy from earlier ones, and the positions of those lines."""
     return delete_copied_lines(read_documents(spark, source_dir).select("doc_id", "text"))

@@ -191,8 +191,8 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
 
     ``component_id`` is the smallest id in the component. Texts without words,
     or null, are linked with nothing. A row without an id never names a component
-    that has ids, and is kept only if nothing in its component has one. Of texts
-    that share the smallest id, or of rows without any, one is kept, by hash.
+    that has ids, and is kept only if nothing in its component has one. All rows with the
+    component's id are ``kept``; one of them, by hash, ``leads``.
     """
     spark = docs.sparkSession
     sketches = materialize(sketch(docs, words_in_shingle), spark, "sketches")
@@ -249,13 +249,14 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
     leads = (F.col("key_a") == F.col("leader.key_a")) & (F.col("key_b") == F.col("leader.key_b"))
     return (sketches.drop("posts").join(named, ["set_a", "set_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id")))
-            .withColumn("kept", (F.col("n_shingles") == 0) | leads)
-            .select("doc_id", "n_shingles", "component_id", "kept", "key_a", "key_b"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .withColumn("leads", (F.col("n_shingles") == 0) | leads)
+            .select("doc_id", "n_shingles", "component_id", "kept", "leads", "key_a", "key_b"))
 
 
 def drop_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that lead their component. Of rows that repeat an id and text, one stays."""
-    kept = group_near_duplicates(docs, words_in_shingle, percent).where("kept").select("key_a", "key_b")
+    kept = group_near_duplicates(docs, words_in_shingle, percent).where("leads").select("key_a", "key_b")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     return (docs.select(row, *row_keys()).join(kept, ["key_a", "key_b"], "left_semi")
             .withColumn("nth", F.row_number().over(Window.partitionBy("key_a", "key_b").orderBy("key_a")))

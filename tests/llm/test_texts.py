@@ -68,7 +68,7 @@ def test_ablation_counts_sole_failures(docs):
 
 def test_exact_dedup_over_two_batches(spark, docs):
     index = exact_dedup.open_index(spark, "digests_under_test", fresh_path(spark, "index"), buckets=3)
-    first = exact_dedup.deduplicate(docs, index).collect()
+    first = exact_dedup.deduplicate(docs, index, "first").collect()
     groups = {}
     for doc_id, text, *_ in invented_texts():
         groups.setdefault(hashlib.sha256(lower(text).encode()).hexdigest(), []).append(doc_id)
@@ -78,7 +78,10 @@ def test_exact_dedup_over_two_batches(spark, docs):
         assert (r.keep_id, r.group_size) == (max((i for i in ids if i is not None), default=None), len(ids))
     assert Counter(r.text_sha256 for r in first if r.kept) == Counter(dict.fromkeys(groups, 1))
     later = spark.createDataFrame([(900, "one"), (901, "new text"), (902, "NEW text")], "doc_id long, text string")
-    assert {r.doc_id for r in exact_dedup.deduplicate(later, index).collect() if r.kept} == {902}
+    for _ in range(2):
+        assert {r.doc_id for r in exact_dedup.deduplicate(later, index, "later").collect() if r.kept} == {902}
+    again = exact_dedup.deduplicate(docs, index, "first").collect()
+    assert sorted(again, key=str) == sorted(first, key=str)
     assert spark.table(index.table).count() == len(groups) + 1
 
 
@@ -176,3 +179,20 @@ def test_repeated_passages_are_removed(spark):
     assert passage not in found[5].text and found[None].text == ""
     start, end = found[5].removed[0]
     assert rows[0][1][start:end] == passage
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    line = "these are five copied words"
+    docs = spark.createDataFrame([(1, line, 7, "x"), (2, line, 8, "y"), (3, line + "\nown words", 9, "z"), (4, None, 10, None)],
+                                 "doc_id long, text string, deleted int, lines string")
+    left = line_alignment.drop_copied_lines(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [(1, line, 7, "x"), (3, "own words", 9, "z"), (4, None, 10, None)]
+
+
+def test_near_copies_that_share_an_id_stay_together(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, text), (1, text + " more"), (2, text)], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs, 2).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True), (1, 1, True), (2, 1, False)]
+    assert near_duplicates.drop_near_duplicates(docs).count() == 1
