@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandcast.llm import line_alignment, near_duplicates, packing, source_mixing, toxicity
 from demandcast.llm.documents import read_documents, read_labels
@@ -17,8 +16,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines copied from earlier ones; those of which nothing is left go."""
-    cleaned = line_alignment.delete_copied_lines(docs)
-    return cleaned.where((F.size("deleted") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("deleted")
+    return line_alignment.drop_copied_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
