@@ -11,25 +11,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.documents import UPPER
 from demandcast.session import materialize
 
-#: What separates words: all but Latin letters.
-GAPS = r"[^A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 #: Tries begin at nodes of so many characters: the reading direction and the first three letters.
 ROOT = 4
+#: States that one task advances. They are small, so partitions sized by bytes would hold too many.
+STATES_IN_TASK = 20_000
 EDGES = "node string, label string, is_word boolean"
-STATES = "word string, at int, node string, edits int, open int, found boolean"
 
 
 def letter_runs(docs: DataFrame, shortest: int = 1) -> DataFrame:
     """``doc_id, word`` for every run of at least ``shortest`` letters, A to Z in lower case; null texts have none."""
-    runs = F.split(F.translate("text", UPPER, UPPER.lower()), GAPS)
-    return docs.select("doc_id", F.explode(runs).alias("word")).where(
-        (F.length("word") >= shortest) & (F.col("word") != ""))
+    runs = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{shortest},}}"), F.lit(0))
+    return docs.select("doc_id", F.explode(runs).alias("word")).select(
+        "doc_id", F.translate("word", UPPER, UPPER.lower()).alias("word"))
 
 
 def common_length(a: str, b: str) -> int:
@@ -76,39 +76,45 @@ def trie_edges(words: DataFrame) -> DataFrame:
             .mapInPandas(build, EDGES))
 
 
-def follow(rest: str, label: str, edits: int) -> list[tuple[int, int, int]]:
-    """Ways to read an edge's label in the rest of a word, with at most one edit in all.
+def trie_table(words: DataFrame) -> DataFrame:
+    """The written edges of ``words``, with the first ``letter`` of their label and those of the edges ``onward``."""
+    spark = words.sparkSession
+    edges = materialize(trie_edges(words).withColumn("letter", F.left("label", F.lit(1))), spark, "trie-edges")
+    onward = edges.groupBy("node").agg(F.array_join(F.collect_list("letter"), "").alias("onward"))
+    return materialize(edges.withColumn("end", F.concat("node", "label"))
+                       .join(onward.withColumnRenamed("node", "end"), "end", "left").drop("end")
+                       .withColumn("onward", F.coalesce("onward", F.lit(""))), spark, "trie")
+
+
+def advance(joined: DataFrame) -> DataFrame:
+    """The next states of states joined with the edges of their nodes.
 
-    Each is the number of letters used, the edits made, and the place of the new one. The new edit replaces or
-    drops a letter of the word at the first difference.
+    States that no edge of their new node continues are left out. An edge's label is read in the rest of the word as it is or, if no edit was made before, with one letter of the
+    word replaced or dropped. ``found`` marks states that have used up the word at the end of another one.
     """
-    size = len(label)
-    if rest.startswith(label):
-        return [(size, edits, size)]
-    same = common_length(rest, label)
-    if edits or same == len(rest):
-        return []
-    ways = []
-    if rest[same + 1:size] == label[same + 1:]:
-        ways.append((size, 1, same))
-    if rest[same + 1:size + 1] == label[same:]:
-        ways.append((size + 1, 1, same))
-    return ways
-
-
-def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The next states of states joined with the edges of their nodes."""
-    for batch in batches:
-        out = []
-        for word, at, node, edits, first, label, is_word in zip(
-                *[batch[c] for c in ("word", "at", "node", "edits", "open", "label", "is_word")], strict=True):
-            for used, made, place in follow(word[at:], label, edits):
-                if made == edits or at + place >= first:
-                    left = len(word) - at - used
-                    # A word that goes on for one letter after another has ended is that word with a letter added.
-                    found = is_word and left == 1 - made and len(word) - left >= first
-                    out.append((word, at + used, node + label, made, first, found))
-        yield pd.DataFrame(out, columns=["word", "at", "node", "edits", "open", "found"])
+    size = F.length("label")
+    rest = F.substring("word", F.col("at") + 1, size + 1)
+    same = F.left(rest, size)
+    exact = same == F.col("label")
+    # At equal lengths a distance of one is a replaced letter, at one letter more a dropped one.
+    edited = ~exact & (F.col("edits") == 0) & (F.col("at") + size > F.col("open"))
+    replaced = edited & (F.length(same) == size) & (F.levenshtein(same, "label", 1) == 1)
+    dropped = edited & (F.length(rest) == size + 1) & (F.levenshtein(rest, "label", 1) == 1)
+
+    def way(used: Column, made: Column) -> Column:
+        return F.struct(used.alias("used"), made.alias("made"))
+
+    ways = F.array(F.when(exact, way(size, F.col("edits"))), F.when(replaced, way(size, F.lit(1))),
+                   F.when(dropped, way(size + 1, F.lit(1))))
+    # A word with one letter left where another one ends is that word with a letter added.
+    found = F.col("is_word") & (F.length("word") - F.col("at") == 1 - F.col("edits"))
+    next_letter = F.substring("word", F.col("at") + 1, F.lit(1))
+    continued = F.when(F.col("edits") == 0, F.col("onward") != "").otherwise(
+        (next_letter != "") & (F.instr("onward", next_letter) > 0))
+    return (joined.select("*", F.explode(ways).alias("way")).where("way IS NOT NULL")
+            .select("word", (F.col("at") + F.col("way.used")).alias("at"), F.concat("node", "label").alias("node"),
+                    F.col("way.made").alias("edits"), "open", "is_word", "onward")
+            .withColumn("found", found).where(F.col("found") | continued).drop("is_word", "onward"))
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
@@ -122,19 +128,20 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     half = F.floor(F.length("word") / 2)
     both = words.select(F.concat(F.lit(">"), "word").alias("word"), (half + 1).alias("open")).union(
         words.select(F.concat(F.lit("<"), F.reverse("word")), F.length("word") - half + 1))
-    edges = materialize(trie_edges(both), spark, "trie")
+    edges = trie_table(both)
     states = both.select("word", F.lit(ROOT).alias("at"), F.left("word", F.lit(ROOT)).alias("node"),
                          F.lit(0).alias("edits"), F.col("open").cast("int").alias("open"))
-    found = None
-    while True:
-        next_letter = F.substring("word", F.col("at") + 1, F.lit(1)) == F.left("label", F.lit(1))
-        joined = states.join(edges, "node").where(next_letter | ((F.col("edits") == 0) & (F.col("at") >= F.col("open"))))
-        reached = materialize(joined.mapInPandas(advance, STATES), spark, "trie-states")
-        near = reached.where("found").select("word", F.col("node").alias("near"))
-        found = near if found is None else found.union(near)
+    found, n_states = spark.createDataFrame([], "word string, near string"), 2 * words.count()
+    while n_states:
+        ahead = states.repartition(n_states // STATES_IN_TASK + 1, "word").withColumn(
+            "letter", F.substring("word", F.col("at") + 1, F.lit(1)))
+        branching = ahead.where((F.col("edits") == 0) & (F.col("at") >= F.col("open"))).withColumnRenamed("letter", "not")
+        joined = ahead.join(edges, ["node", "letter"]).unionByName(
+            branching.join(edges, "node").where(F.col("not") != F.col("letter")).drop("not"))
+        reached = materialize(advance(joined), spark, "trie-states")
+        found = found.union(reached.where("found").select("word", "node"))
         states = reached.where(F.col("at") < F.length("word")).drop("found")
-        if states.isEmpty():
-            break
+        n_states = states.count()
     forward = F.left("word", F.lit(1)) == ">"
 
     def plain(name: str):
