@@ -77,6 +77,15 @@ def fit(train: DataFrame, periods=(WEEKLY, YEARLY), ridge: float = RIDGE, key: s
     return train.groupBy(key).applyInPandas(fit_series(periods, ridge, key), schema)
 
 
+def models_of(coefs: DataFrame, series: list[int | None], key: str = "zone_id") -> DataFrame:
+    """The fitted models of the named series (None is the city); a series without one is an error."""
+    found = coefs.where(F.col(key).isin([s for s in series if s is not None]) | (F.col(key).isNull() & F.lit(None in series)))
+    missing = set(series) - {r[0] for r in found.select(key).collect()}
+    if missing:
+        raise KeyError(f"no seasonal model for {sorted(missing, key=str)}")
+    return found
+
+
 def forecast(coefs: DataFrame, start: str, days: int, periods=(WEEKLY, YEARLY), key: str = "zone_id") -> DataFrame:
     """``days`` daily forecasts from ``start`` per series, with 95% intervals."""
     grid = coefs.select(key, "coef", "sigma", F.explode(F.sequence(

@@ -290,12 +290,16 @@ def tune_covariate_forecaster(spark: SparkSession, source_dir: str, trials: int
 
 # Seasonal model ------------------------------------------------------------------------------------------
 
-def seasonal_forecast(spark: SparkSession, source_dir: str, days: int = 365) -> DataFrame:
-    """Daily forecasts with 95% intervals for every zone and the city, from capped training days."""
+def seasonal_forecast(spark: SparkSession, source_dir: str, days: int = 365,
+                      series: list[int | None] | None = None) -> DataFrame:
+    """Daily forecasts with 95% intervals from capped training days, for every zone and the city.
+
+    ``series`` asks for certain zones (None is the city); one that has no model is an error.
+    """
     daily = daily_demand(inputs.panel(spark, source_dir))
     train = scaling.cap_outliers(splits.split_by_date(daily).where(F.col("split") == "train"))
     coefs = materialize(seasonal.fit(train), spark, "seasonal_coefficients")
-    return seasonal.forecast(coefs, "2024-03-01", days)
+    return seasonal.forecast(coefs if series is None else seasonal.models_of(coefs, series), "2024-03-01", days)
 
 
 # Vector autoregression -----------------------------------------------------------------------------------

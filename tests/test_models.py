@@ -83,3 +83,12 @@ def test_nowcast_scores_every_hour_with_a_full_window(spark, mid_dir):
     scored = models._nowcast_next_hours(spark, feats, models.nowcast_bundle(spark, mid_dir))
     per_zone = [r["count"] for r in feats.groupBy("zone_id").count().collect()]
     assert scored.where("nowcast is not null").count() == sum(max(0, n - 24) for n in per_zone)
+
+
+def test_series_without_a_model_is_an_error(spark):
+    coefs = spark.createDataFrame([(4, [1.0]), (None, [2.0]), (7, [3.0])], "zone_id int, coef array<double>")
+    assert {r.zone_id for r in seasonal.models_of(coefs, [4, None]).collect()} == {4, None}
+    with pytest.raises(KeyError, match="5"):
+        seasonal.models_of(coefs, [4, 5])
+    with pytest.raises(KeyError):
+        seasonal.models_of(coefs.where("zone_id > 0"), [None])
