@@ -5,6 +5,9 @@ posted under every coordinate-value pair. Two sets that agree in at least
 ``LEAST_MATCHES`` coordinates also agree outside the ``LEAST_MATCHES - 1`` most
 frequent pairs of either, so those are left out of the lists. What meets in a
 list is compared on full sets, and sets already known to be connected are skipped.
+
+One rule holds for groups of every size: two sets are linked if they agree in
+``LEAST_MATCHES`` coordinates and their full sets are similar enough.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from demandcast.session import materialize
 
 #: Length of a signature.
 COORDINATES = 32
-#: Agreeing coordinates that make a pair a candidate. At a similarity of 0.8 fewer agree once in 50,000 pairs.
-LEAST_MATCHES = 15
+#: Agreeing coordinates that a link needs. At a similarity of 0.8 fewer agree once in 300 million pairs.
+LEAST_MATCHES = 11
 #: Sets that are compared with each other in one task, about.
 BLOCK = 192
 
@@ -59,10 +62,23 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+SEEDS = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64)
+
+
+def signatures(joined: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Signature of each of several sets that lie one after another in ``joined``, none of them empty.
+
+    The last bits of a value name its coordinate, so that it can be posted by itself.
+    """
+    posts = np.zeros((len(starts), COORDINATES), np.uint64)
+    for k, seed in enumerate(SEEDS):
+        least = np.minimum.reduceat(_mix(joined ^ seed), starts)
+        posts[:, k] = (least & ~np.uint64(COORDINATES - 1)) | np.uint64(k)
+    return posts
+
+
 def sketch(docs: DataFrame, words_in_shingle: int) -> DataFrame:
     """Size, fingerprint and posted coordinate-value pairs of each row's shingle set."""
-    seeds = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64)
-
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
@@ -75,11 +91,9 @@ def sketch(docs: DataFrame, words_in_shingle: int) -> DataFrame:
                 prints = np.zeros((len(rows), 2), np.uint64)
                 if full.any():
                     joined, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
-                    for k, seed in enumerate(seeds):
-                        least = np.minimum.reduceat(_mix(joined ^ seed), starts)
-                        posts[full, k] = (least & ~np.uint64(COORDINATES - 1)) | np.uint64(k)
+                    posts[full] = signatures(joined, starts)
                     for k in range(2):
-                        prints[full, k] = np.add.reduceat(_mix(joined + seeds[k]), starts)
+                        prints[full, k] = np.add.reduceat(_mix(joined + SEEDS[k]), starts)
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"], "key_a": rows["key_a"], "key_b": rows["key_b"], "n_shingles": sizes,
                     "set_a": prints[:, 0].view(np.int64), "set_b": prints[:, 1].view(np.int64),
@@ -97,8 +111,8 @@ def posting_groups(sets: DataFrame, percent: int) -> DataFrame:
     the one below. The members of a list are grouped under the one among them
     with the most frequent pairs, which in a group of near copies is the most
     typical. Lists of the same copies share that pivot, so a group counts once
-    and not once for every coordinate. Of groups that fit into one block, only
-    sets that agree with another one in ``LEAST_MATCHES`` coordinates go on.
+    and not once for every coordinate. Where a group fits into one block, sets
+    that can have no link in it are left out early, to spare their texts the way.
     """
     spark = sets.sparkSession
     posted = sets.select("node", "n_shingles", F.explode("posts").alias("post"))
@@ -140,8 +154,9 @@ def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], per
     Overlaps of all sets are counted at once over the elements that several of them have.
     """
     sizes = np.array([len(s) for s in sets])
+    all_elements = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, element, count = np.unique(all_elements, return_inverse=True, return_counts=True)
     shared = count[element] > 1
     place = np.cumsum(count > 1) - 1
     owner, element = owner[shared], place[element[shared]]
@@ -155,6 +170,13 @@ def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], per
         has[owner[a:z], element[a:z] - start] = 1
         both += has @ has.T
     close = np.triu(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both), 1)
+    close &= known[:, None] != known[None, :]
+    if not close.any():
+        return []
+    posts = signatures(all_elements.view(np.uint64), np.cumsum(sizes) - sizes)
+    agree = np.zeros(close.shape, np.int8)
+    for k in range(COORDINATES):
+        agree += posts[:, None, k] == posts[None, :, k]
     root = {int(k): int(k) for k in known}
 
     def top(k: int) -> int:
@@ -163,7 +185,7 @@ def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], per
         return k
 
     links = []
-    for i, j in np.argwhere(close & (known[:, None] != known[None, :])):
+    for i, j in np.argwhere(close & (agree >= LEAST_MATCHES)):
         a, b = sorted((top(int(known[i])), top(int(known[j]))))
         if a != b:
             root[b] = a
