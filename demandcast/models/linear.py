@@ -108,23 +108,25 @@ def sse(g: Gram, w: np.ndarray, cols: np.ndarray | None = None, out: int | None
 
 def ridge_path(train: Gram, val: Gram | None, fit, max_iter: int, patience: int, lam0: float,
                ratio: float = 0.5):
-    """Walk the penalty path with early stopping.
+    """``early_stopping`` over penalties that start at ``lam0`` and shrink by ``ratio``."""
+    return early_stopping(train, val, fit, [lam0 * ratio ** k for k in range(max_iter)], patience)
 
-    ``fit(gram, lam)`` returns coefficients and ``loss(gram, w)`` per-row
-    mean squared error. Returns the curve rows and the best coefficients.
+
+def early_stopping(train: Gram, val: Gram | None, fit, settings: list[float], patience: int):
+    """Fit with one setting after another until the validation loss no longer falls.
+
+    ``fit(gram, setting)`` returns coefficients and ``fit.loss(gram, w)`` the mean
+    squared error. Returns the curve rows, the best iteration and its coefficients.
+    Without validation rows that loss is None, and the training loss decides.
     """
-    curve, best, best_w, since = [], None, None, 0
-    for k in range(1, max_iter + 1):
-        lam = lam0 * ratio ** (k - 1)
-        w = fit(train, lam)
-        tl = fit.loss(train, w)
-        vl = fit.loss(val, w) if val is not None and val.n else tl
-        curve.append((k, tl, vl, lam))
-        if best is None or vl < best:
-            best, best_w, since = vl, w, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    best_iter = min(range(len(curve)), key=lambda i: (curve[i][2], i)) + 1
+    curve, best_iter, best_w, least = [], 0, None, None
+    for k, setting in enumerate(settings, 1):
+        w = fit(train, setting)
+        train_loss, val_loss = fit.loss(train, w), fit.loss(val, w) if val is not None and val.n else None
+        curve.append((k, train_loss, val_loss, setting))
+        loss = train_loss if val_loss is None else val_loss
+        if least is None or loss < least:
+            best_iter, best_w, least = k, w, loss
+        elif k - best_iter >= patience:
+            break
     return curve, best_iter, best_w

@@ -8,6 +8,7 @@ saved model once per job instead of refitting it.
 
 from __future__ import annotations
 
+import logging
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,8 @@ from demandcast.plans import requests as req_plans
 from demandcast.plans.reports import stored_features
 from demandcast.session import fresh_path, materialize
 
+logger = logging.getLogger(__name__)
+
 _BUNDLES: dict[tuple, str] = {}
 
 
@@ -248,12 +251,11 @@ def covariate_learning_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def tune_covariate_forecaster(spark: SparkSession, source_dir: str, trials: int = 8, seed: int = 42) -> DataFrame:
     """Seeded random search over covariate-model settings on 20% of each zone's windows.
 
-    The prepared splits are written once and every trial reads them. Each
-    trial's learning rate sets how fast the ridge path moves (a small rate
-    barely leaves the strongly penalised start within the iteration
-    budget); the batch size is recorded with the trial, since fits from
-    summed statistics always use the full batch. The winner is refit on
-    all windows with every chosen setting and saved.
+    The prepared splits are written once and every trial reads them. Learning
+    rate and batch size set how far gradient descent gets in a pass over the
+    windows. A trial whose settings leave no windows to train or validate on
+    has failed; the reason is logged. The winner is refit on all windows with
+    every chosen setting and saved.
     """
     prepared, scaler, zones = _covariate_prepared(spark, source_dir)
     rng = np.random.default_rng(seed)
@@ -264,24 +266,27 @@ def tune_covariate_forecaster(spark: SparkSession, source_dir: str, trials: int
         L = max(L, H)
         lr = float(10 ** rng.uniform(-4, -2))
         batch = int(rng.choice([16, 32, 64]))
-        ratio = max(0.05, 1.0 - 50.0 * lr)
+        chosen = {"learning_rate": lr, "batch_size": batch}
         try:
             win = _covariate_windows(prepared, L, H, require=False)
             sample = splits.stratified_sample(win, "zone_id", ["zone_id", "start_hour", "split"], 0.2, seed)
-            fitted = cov.train(sample, L, H, zones, max_iter=20, patience=3, ratio=ratio)
+            fitted = cov.train(sample, L, H, zones, max_iter=20, patience=3, **chosen)
+            if fitted["curve"][0][2] is None:
+                raise ValueError("no validation windows")
             val = min(c[2] for c in fitted["curve"])
             status = "completed"
-        except Exception:
+        except ValueError as reason:
+            logger.warning("trial %d failed: %s", t, reason)
             val, status = None, "failed"
         rows.append([t, L, H, lr, batch, val, status])
         if val is not None and (best is None or val < best[1]):
-            best = (t, val, L, H, ratio)
+            best = (t, val, L, H, chosen)
     for r in rows:
         r.append(best is not None and r[0] == best[0])
     if best is not None:
-        _, _, L, H, ratio = best
+        _, _, L, H, chosen = best
         windows = _covariate_windows(prepared, L, H)
-        fitted = cov.train(windows, L, H, zones, max_iter=20, patience=3, ratio=ratio)
+        fitted = cov.train(windows, L, H, zones, max_iter=20, patience=3, **chosen)
         cov.save(spark, fresh_path(spark, "covariate_tuned"), fitted, scaler.to_json(), sequences.COVARIATES)
     return spark.createDataFrame([tuple(r) for r in rows],
                                  "trial int, input_seq_len int, output_seq_len int, learning_rate double, "

@@ -6,9 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from demandcast.models import calendar as cal
+from demandcast.models import calendar as cal, covariate, linear
 from demandcast.operators import cleaning, requests as req
 from demandcast.plans import data, inputs, models
 from tests.oracle import assert_same
@@ -71,3 +72,37 @@ def test_partial_requests(spark, small_dir):
     assert len(out) and out["request_id"].is_unique and np.isfinite(out["demand"]).all()
     answered = models.predict_requests(spark, small_dir).where("model_used = 'lstm'").toPandas()["request_id"]
     assert not set(out["request_id"]) & set(answered)
+
+
+def _invented_statistics(seed: int, n: int = 400) -> linear.Gram:
+    """Statistics of rows with two inputs and an intercept; the output depends on both inputs."""
+    rng = np.random.default_rng(seed)
+    x = np.column_stack([rng.normal(size=(n, 2)) * [3, 1], np.ones(n)])
+    y = x @ [[1.0], [-2.0], [5.0]] + rng.normal(size=(n, 1)) / 10
+    return linear.Gram(x.T @ x, x.T @ y, (y * y).sum(axis=0), n)
+
+
+def test_descent_equals_single_steps():
+    g = _invented_statistics(1)
+    a, b = g.xtx / g.n, g.xty[:, 0] / g.n
+    w = np.array([0, 0, b[-1]])
+    for _ in range(70):
+        w = w - 0.01 / np.linalg.eigvalsh(a)[-1] * (a @ w - b)
+    fit = covariate.DescentFit([np.arange(3)], 3, learning_rate=0.01)
+    assert fit(g, 70)[:, 0] == pytest.approx(w)
+    assert fit(g, 10**9)[:, 0] == pytest.approx(np.linalg.solve(a, b))
+
+
+def test_learning_rate_and_batch_size_change_a_fit(spark):
+    """One zone whose demand follows the first covariate of the hour to forecast."""
+    rng = np.random.default_rng(2)
+    values = rng.normal(size=(120, covariate.N_COV))
+    rows = [(1, [values[i].tolist()], [values[i + 1].tolist()], [3.0 + float(values[i + 1, 0])],
+             "train" if i < 90 else "validation") for i in range(119)]
+    windows = spark.createDataFrame(rows, "zone_id int, past array<array<double>>, future array<array<double>>, "
+                                          "target array<double>, split string")
+    losses = [covariate.train(windows, 1, 1, [1], learning_rate=rate, batch_size=size)["curve"][-1][2]
+              for rate, size in ((0.01, 16), (0.01, 64), (0.001, 16))]
+    assert losses[0] < losses[1] < losses[2]
+    unchecked = covariate.train(windows.where("split = 'train'"), 1, 1, [1])["curve"]
+    assert {row[2] for row in unchecked} == {None}, "a training loss is no validation loss"
