@@ -244,7 +244,7 @@ def covariate_learning_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and validation loss per iteration of the covariate model, with the best iteration marked."""
     report = store.load_meta(spark, covariate_bundle(spark, source_dir) + "/report")
     best = report["best_iteration"]
-    rows = [(int(k), float(tl), float(vl), int(k) == best) for k, tl, vl, _ in report["curve"]]
+    rows = [(int(k), float(tl), None if vl is None else float(vl), int(k) == best) for k, tl, vl, _ in report["curve"]]
     return spark.createDataFrame(rows, "iteration int, train_loss double, val_loss double, is_best boolean")
 
 
