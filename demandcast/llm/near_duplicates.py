@@ -1,13 +1,11 @@
 """Near-duplicate documents by an inverted join over MinHash signatures.
 
-Each distinct set of word shingles gets a signature of 32 coordinates and is
-posted under every coordinate-value pair. Two sets that agree in at least
-``LEAST_MATCHES`` coordinates also agree outside the ``LEAST_MATCHES - 1`` most
-frequent pairs of either, so those are left out of the lists. What meets in a
-list is compared on full sets, and sets already known to be connected are skipped.
-
-One rule holds for groups of every size: two sets are linked if they agree in
-``LEAST_MATCHES`` coordinates and their full sets are similar enough.
+Each distinct set of word shingles is posted under 32 keys, each made of four
+MinHash values. Two sets meet in a list if they agree in all four values of a
+key. That is nearly certain at a similarity of 0.8 and very rare for texts that
+have only common phrases in common, so lists stay short in a large corpus. What
+meets in a list is compared on full sets, and sets already known to be
+connected are skipped.
 """
 
 from __future__ import annotations
@@ -24,12 +22,16 @@ from demandcast.llm.components import connected_components
 from demandcast.llm.documents import lower_words, read_documents, row_keys
 from demandcast.session import materialize
 
-#: Length of a signature.
-COORDINATES = 32
-#: Agreeing coordinates that a link needs. At a similarity of 0.8 fewer agree once in 300 million pairs.
-LEAST_MATCHES = 11
+#: Keys of a set. At a similarity of 0.8 two sets share none once in 20 million pairs.
+KEYS = 32
+#: MinHash values in a key.
+VALUES = 4
 #: Sets that are compared with each other in one task, about.
 BLOCK = 192
+#: Sets on each side of a comparison within a large group, if their elements are few enough.
+SIDE = 1024
+#: Elements on each side of such a comparison, about.
+SIDE_ELEMENTS = 300_000
 
 LINK_SCHEMA = "a long, b long"
 
@@ -62,23 +64,22 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-SEEDS = np.random.default_rng(3).integers(1, 2**63, COORDINATES, dtype=np.uint64)
+SEEDS = np.random.default_rng(3).integers(1, 2**63, (KEYS, VALUES), dtype=np.uint64) | np.uint64(1)
 
 
 def signatures(joined: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Signature of each of several sets that lie one after another in ``joined``, none of them empty.
-
-    The last bits of a value name its coordinate, so that it can be posted by itself.
-    """
-    posts = np.zeros((len(starts), COORDINATES), np.uint64)
-    for k, seed in enumerate(SEEDS):
-        least = np.minimum.reduceat(_mix(joined ^ seed), starts)
-        posts[:, k] = (least & ~np.uint64(COORDINATES - 1)) | np.uint64(k)
+    """Keys of each of several sets that lie one after another in ``joined``, none of them empty."""
+    posts = np.zeros((len(starts), KEYS), np.uint64)
+    for k, seeds in enumerate(SEEDS):
+        key = np.full(len(starts), k, np.uint64)
+        for seed in seeds:
+            key = _mix(key * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(joined * seed, starts))
+        posts[:, k] = key
     return posts
 
 
 def sketch(docs: DataFrame, words_in_shingle: int) -> DataFrame:
-    """Size, fingerprint and posted coordinate-value pairs of each row's shingle set."""
+    """Size, fingerprint and keys of each row's shingle set."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for b in batches:
@@ -87,13 +88,13 @@ def sketch(docs: DataFrame, words_in_shingle: int) -> DataFrame:
                 sets = [shingle_set(t, words_in_shingle, hashes) for t in rows["text"]]
                 sizes = np.array([len(s) for s in sets])
                 full = sizes > 0
-                posts = np.zeros((len(rows), COORDINATES), np.uint64)
+                posts = np.zeros((len(rows), KEYS), np.uint64)
                 prints = np.zeros((len(rows), 2), np.uint64)
                 if full.any():
                     joined, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
                     posts[full] = signatures(joined, starts)
                     for k in range(2):
-                        prints[full, k] = np.add.reduceat(_mix(joined + SEEDS[k]), starts)
+                        prints[full, k] = np.add.reduceat(_mix(joined + SEEDS[k, 0]), starts)
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"], "key_a": rows["key_a"], "key_b": rows["key_b"], "n_shingles": sizes,
                     "set_a": prints[:, 0].view(np.int64), "set_b": prints[:, 1].view(np.int64),
@@ -104,48 +105,26 @@ def sketch(docs: DataFrame, words_in_shingle: int) -> DataFrame:
 
 
 def posting_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Groups in which every candidate pair of sets meets: ``pivot, node``.
+    """Groups in which every candidate pair of sets meets: ``pivot, node, n_shingles``.
 
     Lists are kept apart by size: sets that are similar enough lie in the same
     or in neighbouring size bands, so each set is posted for its own band and
     the one below. The members of a list are grouped under the one among them
-    with the most frequent pairs, which in a group of near copies is the most
+    that has the most company in its lists, which in a group of near copies is the most
     typical. Lists of the same copies share that pivot, so a group counts once
-    and not once for every coordinate. Where a group fits into one block, sets
-    that can have no link in it are left out early, to spare their texts the way.
+    and not once for every key.
     """
-    spark = sets.sparkSession
     posted = sets.select("node", "n_shingles", F.explode("posts").alias("post"))
     frequent = posted.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    by_node = Window.partitionBy("node")
     band = F.floor(F.log("n_shingles") / (1.0001 * np.log(100 / percent)))
     listed = materialize(
-        posted.join(frequent, "post")
-        .withColumn("place", F.row_number().over(by_node.orderBy(F.desc("n"), "post")))
-        .withColumn("typical", F.sum("n").over(by_node))
-        .where(F.col("place") >= LEAST_MATCHES)
-        .select("post", "node", "typical", F.explode(F.array(band, band - 1)).alias("band")), spark, "postings")
+        posted.join(frequent, "post").withColumn("typical", F.sum("n").over(Window.partitionBy("node")))
+        .select("post", "node", "n_shingles", "typical", F.explode(F.array(band, band - 1)).alias("band")),
+        sets.sparkSession, "postings")
     pivots = (listed.groupBy("post", "band")
               .agg(F.max(F.struct("typical", "node")).alias("top"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("post", "band", F.col("top.node").alias("pivot")))
-    groups = materialize(listed.join(pivots, ["post", "band"]).select("pivot", "node").distinct(), spark, "meetings")
-    pairs = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.max(
-        F.when(F.col("node") != F.col("pivot"), F.col("node"))).alias("other"))
-    mine, its = (sets.select(F.col("node").alias(k), F.col("posts").alias(f"{k}_posts")) for k in ("pivot", "other"))
-    alone = (pairs.where("n = 2").join(mine, "pivot").join(its, "other")
-             .where(F.size(F.array_intersect("pivot_posts", "other_posts")) < LEAST_MATCHES).select("pivot"))
-
-    def matching(rows: pd.DataFrame) -> pd.DataFrame:
-        posts = np.stack(rows["posts"])
-        agree = sum((posts[:, None, k] == posts[None, :, k]).astype(np.int8) for k in range(COORDINATES))
-        np.fill_diagonal(agree, 0)
-        return rows.loc[agree.max(1) >= LEAST_MATCHES, ["pivot", "node"]]
-
-    sized = groups.join(pairs.select("pivot", "n"), "pivot")
-    few = (sized.where(F.col("n").between(3, BLOCK)).join(sets.select("node", "posts"), "node")
-           .select("pivot", "node", "posts").groupBy("pivot").applyInPandas(matching, "pivot long, node long"))
-    rest = sized.where((F.col("n") == 2) | (F.col("n") > BLOCK)).join(alone, "pivot", "left_anti")
-    return rest.select("pivot", "node").union(few)
+    return listed.join(pivots, ["post", "band"]).select("pivot", "node", "n_shingles").distinct()
 
 
 def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -173,10 +152,6 @@ def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], per
     close &= known[:, None] != known[None, :]
     if not close.any():
         return []
-    posts = signatures(all_elements.view(np.uint64), np.cumsum(sizes) - sizes)
-    agree = np.zeros(close.shape, np.int8)
-    for k in range(COORDINATES):
-        agree += posts[:, None, k] == posts[None, :, k]
     root = {int(k): int(k) for k in known}
 
     def top(k: int) -> int:
@@ -185,7 +160,7 @@ def link_block(nodes: np.ndarray, known: np.ndarray, sets: list[np.ndarray], per
         return k
 
     links = []
-    for i, j in np.argwhere(close & (agree >= LEAST_MATCHES)):
+    for i, j in np.argwhere(close):
         a, b = sorted((top(int(known[i])), top(int(known[j]))))
         if a != b:
             root[b] = a
@@ -251,12 +226,16 @@ def group_near_duplicates(docs: DataFrame, words_in_shingle: int = 5, percent: i
     large = materialize(large, spark, "large-groups")
     if not large.isEmpty():
         apart = large.where("component <> pivots")
-        chunks = apart.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("chunks"))
+        side = F.greatest(F.lit(BLOCK), F.least(F.lit(SIDE), SIDE_ELEMENTS / F.avg("n_shingles")))
+        chunks = large.groupBy("pivot").agg(
+            F.ceil(F.count(F.lit(1)) / side).alias("blocks"),
+            F.ceil(F.count_if(F.col("component") != F.col("pivots")) / side).alias("chunks")).where("chunks > 0")
         each_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
         cell = F.col("chunk") * F.col("blocks") + F.col("block")
-        asked = (apart.join(chunks, "pivot").withColumn("chunk", F.pmod(F.xxhash64(F.lit(1), "node"), F.col("chunks")))
-                 .drop("block").select("*", every))
-        against = large.join(chunks, "pivot").select("*", each_chunk)
+        asked = (apart.drop("block", "blocks").join(chunks, "pivot")
+                 .withColumn("chunk", F.pmod(F.xxhash64(F.lit(1), "node"), F.col("chunks"))).select("*", every))
+        against = (large.drop("block", "blocks").join(chunks, "pivot")
+                   .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).select("*", each_chunk))
         cells = asked.select("pivot", cell.alias("block"), "node", "component").unionByName(
             against.select("pivot", cell.alias("block"), "node", "component"))
         more = find_links(cells, elements, percent)

@@ -120,6 +120,24 @@ def test_large_group_is_joined_across_blocks(spark, monkeypatch):
     assert near_duplicates.drop_near_duplicates(docs).columns == ["doc_id", "text"]
 
 
+def test_large_group_without_links_is_read_a_few_times(spark, monkeypatch):
+    """Texts that are alike, but not enough, are compared in cells that do not multiply with the group's size."""
+    rng, compared, find_links = random.Random(6), [], near_duplicates.find_links
+
+    def count_and_find(cells, elements, percent):
+        compared.append(cells.count())
+        return find_links(cells, elements, percent)
+
+    monkeypatch.setattr(near_duplicates, "find_links", count_and_find)
+    rows = []
+    for k in range(900):
+        changed = set(rng.sample(range(60), 5))
+        rows.append((k, " ".join(f"new{k}x{i}" if i in changed else f"w{i}" for i in range(60))))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    assert found.where("component_id = doc_id").count() > 800
+    assert len(compared) == 2 and compared[1] <= 2 * compared[0]
+
+
 def test_one_document_of_a_group_stays(spark):
     """Neither missing ids nor different texts under one id let a second one stay."""
     long, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "wv")
