@@ -23,15 +23,19 @@ RECENT_COLUMNS = ["demand_lag_1h", "demand_lag_24h", "demand_lag_168h", "demand_
                   "demand_rolling_std_24h", "demand_change_1h"]
 
 
+#: Size of the files that one micro-batch takes. Every batch revises days all over the panel, so small files go together.
+BATCH_BYTES = 2**30
+
+
 def stream_glob(source_dir: str, name: str) -> str:
     """Files of table ``name`` as they arrive: the table file and any later files named after it."""
     return f"{source_dir.rstrip('/')}/{name}*.parquet"
 
 
-def _trip_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
+def _trip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both trip layouts as one stream of files, each with its own fixed schema, matched by name."""
     def one(name, schema):
-        s = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+        s = (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
              .parquet(stream_glob(source_dir, name)))
         return canonical_trip_columns(s).select(*[F.col(c).cast(t) for c, t in _UNION_TYPES])
     return one("trip_records", schemas.TRIP_RECORDS).unionByName(one("trip_backfill", schemas.TRIP_BACKFILL))

@@ -36,6 +36,19 @@ def test_ingest_restart_is_idempotent(spark, small_dir):
     assert first == data.clean_trips(spark, small_dir).count()
 
 
+def test_small_files_are_ingested_together(spark, small_dir, tmp_path):
+    trips, folder, batches = pq.read_table(f"{small_dir}/trip_records.parquet"), tmp_path / "trip_records.parquet", []
+    folder.mkdir()
+    for k in range(5):
+        pq.write_table(trips.slice(100 * k, 100), folder / f"part-{k}.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/trip_backfill.parquet").slice(0, 50), tmp_path / "trip_backfill.parquet")
+    root = fresh_path(spark, "small_files")
+    ingest_trips(spark, str(tmp_path), f"{root}/clean", f"{root}/rejects", f"{root}/_checkpoint",
+                 lambda clean, batch_id: batches.append(batch_id))
+    assert len(batches) == 1
+    assert spark.read.parquet(f"{root}/clean").count() + spark.read.parquet(f"{root}/rejects").count() == 550
+
+
 def test_stream_answers_each_request_once(spark, small_dir):
     out = streams.stream_predictions(spark, small_dir)
     assert out.count() == out.select("request_id").distinct().count()
