@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandcast.session import fresh_path, use_utc
 from demandcast.sources import schemas
 from demandcast.streaming.core import (
-    RECENT_COLUMNS, batch_writer, follow_panel, ingest_trips, latest_by_key, run_available, stream_glob,
+    BATCH_BYTES, RECENT_COLUMNS, batch_writer, follow_panel, ingest_trips, latest_by_key, run_available, stream_glob,
 )
 
 
@@ -75,7 +75,7 @@ def stream_predictions(spark: SparkSession, source_dir: str, root: str | None =
                 raise
         write(model_plans.answer_requests(fresh, cal_model, meta, scaler), batch_id)
 
-    stream = (spark.readStream.schema(schemas.FORECAST_REQUESTS).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(schemas.FORECAST_REQUESTS).option("maxBytesPerTrigger", BATCH_BYTES)
               .parquet(stream_glob(source_dir, "forecast_requests")))
     run_available(stream.writeStream.foreachBatch(each), f"{root}/_checkpoint")
     return spark.read.parquet(answers).drop("batch_id")
