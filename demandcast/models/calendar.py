@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,40 @@ class BoostedTrees:
     gain: np.ndarray
     value: np.ndarray
 
+    @cached_property
+    def open_leaves(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For each feature that splits a node: its thresholds, and the leaves still open above the first k of them.
+
+        The leaves of a tree are the bits of an integer. A value above a node's threshold closes
+        all leaves on the node's left.
+        """
+        inner, (n_trees, n_leaves) = self.feature.shape[1], self.value.shape
+        width = n_leaves >> np.floor(np.log2(np.arange(1, inner + 1))).astype(int)
+        first = (np.arange(1, inner + 1) * width) - n_leaves
+        left = np.array([((1 << int(w) // 2) - 1) << int(f) for w, f in zip(width, first)], np.uint64)
+        out = []
+        for f in np.unique(self.feature):
+            tree, node = np.nonzero((self.feature == f) & (self.threshold < np.inf))
+            if len(tree):
+                thresholds, rank = np.unique(self.threshold[tree, node], return_inverse=True)
+                still = np.full((len(thresholds) + 1, n_trees), ~np.uint64(0))
+                np.bitwise_and.at(still, (rank + 1, tree), ~left[node])
+                out.append((int(f), thresholds, np.bitwise_and.accumulate(still, axis=0)))
+        return out
+
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """Sum over all trees of the leaf that each row of ``x`` falls into: the first one left open."""
+        if self.value.shape[1] > 64:
+            return self.walk(x)
+        leaves = np.full((len(x), len(self.value)), ~np.uint64(0))
+        for f, thresholds, still in self.open_leaves:
+            passed = np.searchsorted(thresholds, x[:, f])
+            leaves &= still[np.where(np.isnan(x[:, f]), 0, passed)]
+        leaf = np.bitwise_count(~leaves & (leaves - np.uint64(1)))
+        return self.value.ravel().take(leaf + np.arange(0, self.value.size, self.value.shape[1])).sum(axis=1)
+
+    def walk(self, x: np.ndarray) -> np.ndarray:
+        """The same sum, for trees of any depth, from node to node."""
         trees, rows = np.arange(len(self.feature)), np.arange(len(x))[:, None]
         node = np.zeros((len(x), len(trees)), int)
         while node.size and node[0, 0] < self.feature.shape[1]:
@@ -128,7 +162,7 @@ def scorer(model: BoostedTrees) -> Callable[..., Column]:
     def score(*columns: pd.Series) -> pd.Series:
         x = np.stack([c.to_numpy(float) for c in columns], axis=1)
         # Few rows at a time: each takes a number per tree.
-        parts = [model.predict(x[at:at + 1000]) for at in range(0, len(x), 1000)]
+        parts = [model.predict(x[at:at + 100]) for at in range(0, len(x), 100)]
         return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
     return score

@@ -92,3 +92,13 @@ def test_series_without_a_model_is_an_error(spark):
         seasonal.models_of(coefs, [4, 5])
     with pytest.raises(KeyError):
         seasonal.models_of(coefs.where("zone_id > 0"), [None])
+
+
+def test_trees_score_all_values_as_a_walk_through_them():
+    rng = np.random.default_rng(1)
+    shape = (50, 63)
+    threshold = np.where(rng.random(shape) < 0.2, np.inf, rng.integers(0, 9, shape) + 0.5)
+    trees = cal.BoostedTrees(rng.integers(0, 11, shape), threshold, rng.random(shape), rng.random((50, 64)))
+    x = rng.integers(0, 20, (300, 11)) / 2
+    x[::9, 4] = np.nan
+    assert (trees.predict(x) == trees.walk(x)).all()
