@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.models import calendar as cal
-from demandcast.models import seasonal, var as var_model
+from demandcast.models import linear, seasonal, var as var_model
 from demandcast.plans import models
 from demandcast.plans.reports import stored_features
 from demandcast.session import fresh_path
@@ -102,3 +102,20 @@ def test_trees_score_all_values_as_a_walk_through_them():
     x = rng.integers(0, 20, (300, 11)) / 2
     x[::9, 4] = np.nan
     assert (trees.predict(x) == trees.walk(x)).all()
+
+
+def test_sums_of_a_design_come_in_small_parts(spark, monkeypatch):
+    """Each row that is summed stays small, however wide the design is, and the sums are those of all rows."""
+    x, y = np.random.default_rng(2).random((2300, 150)), np.arange(2300.0)
+    rows = spark.createDataFrame(pd.DataFrame({"x": list(x), "y": [[v] for v in y]}), "x array<double>, y array<double>")
+    sizes, concatenate = [], np.concatenate
+
+    def note_sizes(parts, *args, **kwargs):
+        sizes.extend(len(p) for p in parts)
+        return concatenate(parts, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(linear.np, "concatenate", note_sizes)
+        got = linear.gram(rows, "x", "y", 150, 1)[None]
+    assert max(sizes) <= 10_000 and got.n == 2300
+    assert np.allclose(got.xtx, x.T @ x) and np.allclose(got.xty[:, 0], x.T @ y)
