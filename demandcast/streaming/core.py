@@ -72,11 +72,10 @@ def ingest_trips(spark: SparkSession, source_dir: str, clean_path: str, reject_p
     reject_write = batch_writer(reject_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The files are read for each of the two writes: that takes less time and memory than to cache every column.
         clean = cleaning.clean_trip_rows(batch)
         clean_write(clean, batch_id)
         reject_write(cleaning.trip_rejects(batch), batch_id)
-        batch.unpersist()
         if then is not None:
             then(spark.read.schema(clean.schema).parquet(f"{clean_path}/batch_id={batch_id}"), batch_id)
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from demandcast.operators import cleaning
 from demandcast.operators.features import recent_features
 from demandcast.operators.panel import hourly_zone_demand
 from demandcast.operators.panel_table import PanelTable
@@ -49,6 +50,18 @@ def test_small_files_are_ingested_together(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{root}/clean").count() + spark.read.parquet(f"{root}/rejects").count() == 550
 
 
+def test_ingest_caches_no_batch(spark, small_dir, monkeypatch):
+    root, levels, rejects = fresh_path(spark, "uncached"), [], cleaning.trip_rejects
+
+    def note_level(batch):
+        levels.append(batch.storageLevel)
+        return rejects(batch)
+
+    monkeypatch.setattr(cleaning, "trip_rejects", note_level)
+    ingest_trips(spark, small_dir, f"{root}/clean", f"{root}/rejects", f"{root}/_checkpoint")
+    assert levels and not any(level.useMemory or level.useDisk for level in levels)
+
+
 def test_stream_answers_each_request_once(spark, small_dir):
     out = streams.stream_predictions(spark, small_dir)
     assert out.count() == out.select("request_id").distinct().count()
