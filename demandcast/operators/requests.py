@@ -89,6 +89,15 @@ def complete_history(history: Column, names: list[str],
     return {n: complete(n) for n in names}, F.array_compact(lacking)
 
 
+def history_window(arrays: dict[str, Column], columns: list[str]) -> Column:
+    """The model input of a request: for each hour the values of ``columns``, 0 for one without an array.
+
+    All arrays have the same length. They are zipped first, so each is taken from the request once and not once an hour.
+    """
+    hours = F.arrays_zip(*[a.alias(c) for c, a in arrays.items()])
+    return F.transform(hours, lambda hour: F.array(*[hour[c] if c in arrays else F.lit(0.0) for c in columns]))
+
+
 def parse_weather_payloads(payloads: DataFrame, body_schema) -> DataFrame:
     """One typed observation per stored response, or a parse error; no row fails the job."""
     body = F.from_json(F.col("body"), body_schema)

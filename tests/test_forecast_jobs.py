@@ -74,6 +74,13 @@ def test_partial_requests(spark, small_dir):
     assert not set(out["request_id"]) & set(answered)
 
 
+def test_history_window_has_a_row_per_hour(spark):
+    """The numbers are made up. Each hour's row follows the asked order, and a feature without an array is 0."""
+    sent = spark.createDataFrame([(1, [1.0, None, 3.0], [4.0, 5.0, 6.0])], "id int, temp array<double>, rain array<double>")
+    window = req.history_window({c: F.slice(c, -2, 2) for c in ("rain", "temp")}, ["temp", "demand", "rain"])
+    assert sent.select(window.alias("w")).first().w == [[None, 0.0, 5.0], [3.0, 0.0, 6.0]]
+
+
 def _invented_statistics(seed: int, n: int = 400) -> linear.Gram:
     """Statistics of rows with two inputs and an intercept; the output depends on both inputs."""
     rng = np.random.default_rng(seed)
