@@ -1,16 +1,14 @@
 """Alignment of the tokens of two tokenizers over the same texts.
 
 Each text is encoded whole by a byte-level vocabulary (A) and a piece vocabulary
-(B). Where both begin a token with a blank at the same byte, the text is cut
-into windows of token ids. Words repeat, so most windows have been aligned before
-and are looked up by their ids.
+(B). The bytes where tokens of both end are found for all tokens of a text at
+once, and nothing is kept from one text to the next.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,91 +24,51 @@ from demandcast.session import materialize
 
 #: A linked pair of ids is stored as one number: the id of A, shifted by so many bits, plus the id of B.
 PAIR_BITS = 15
-#: Windows that a Python worker remembers at most; it then starts anew.
-CACHED_WINDOWS = 500_000
+#: Documents whose links a Python worker holds at a time.
+ALIGNED_ROWS = 500
 
 ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-class Vocabulary:
-    """Bytes of every token id, their number, and whether they begin with a blank."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.lengths = np.array([len(t) for t in tokens], np.int32)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
-
-    def spell(self, ids: list[int]) -> bytes:
-        return b"".join([self.tokens[i] for i in ids])
-
-    def spaced_tokens(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the tokens that begin with a blank, and the bytes before each."""
-        places, lengths = np.flatnonzero(self.spaced[ids]), self.lengths[ids]
-        return places, (np.cumsum(lengths) - lengths)[places]
-
-
-class WindowGroups(dict):
-    """Groups and links of a window, by the ids of A and B in it.
-
-    The groups are text, ``a1,a2|b1;a3|b2,b3``; the last ids of each group, which
-    end together, are its link.
-    """
-
-    def __init__(self, a: Vocabulary, b: Vocabulary):
-        super().__init__()
-        self.a, self.b = a.lengths.tolist(), b.lengths.tolist()
-        self.digits = [str(i) for i in range(max(len(self.a), len(self.b)))]
-
-    def __missing__(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        a_ids, b_ids = memoryview(key[0]).cast("H").tolist(), memoryview(key[1]).cast("H").tolist()
-        a_lengths, b_lengths, digits = self.a, self.b, self.digits
-        groups, links, a_start, b_start, at, ahead = [], array("i"), 0, 0, 0, 0
-        for i, a in enumerate(a_ids, 1):
-            ahead += a_lengths[a]
-            while ahead > 0 and at < len(b_ids):
-                ahead -= b_lengths[b_ids[at]]
-                at += 1
-            if ahead == 0:
-                groups.append(",".join([digits[x] for x in a_ids[a_start:i]]) + "|"
-                              + ",".join([digits[x] for x in b_ids[b_start:at]]))
-                links.append((a << PAIR_BITS) + b_ids[at - 1])
-                a_start, b_start = i, at
-        found = self[key] = (";".join(groups), links.tobytes())
-        return found
-
-
 class Aligner:
-    """Both tokenizers, with the windows that a Python worker has met."""
+    """Both tokenizers, with the bytes of every token and the text of every id."""
 
     def __init__(self, ranks_path: str, pieces_path: str):
         self.encoding = load_ranks(ranks_path)
-        self.a = Vocabulary([self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)])
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
-        self.b = Vocabulary([bytes.fromhex(m[1]) if (m := BYTE_PIECE.fullmatch(n)) else n.replace("▁", " ").encode()
-                             for n in names])
-        self.windows = WindowGroups(self.a, self.b)
-
-    def align(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """Numbers of tokens of A and B, all groups as text, and all links of a whole text.
-
-        The byte-level vocabulary spells every text; the other may not.
+        self.b_tokens = [bytes.fromhex(m[1]) if (m := BYTE_PIECE.fullmatch(n)) else n.replace("▁", " ").encode()
+                         for n in names]
+        a_tokens = [self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)]
+        self.a_lengths, self.b_lengths = (np.array([len(t) for t in tokens]) for tokens in (a_tokens, self.b_tokens))
+        # Every id with what may follow it, as eight bytes filled up with zeros.
+        ids = range(max(len(a_tokens), len(names)))
+        self.within, self.a_last, self.b_last = (np.array([f"{i}{mark}" for i in ids], "S8").view(np.int64) for mark in ",|;")
+
+    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
+        """Numbers of tokens of A and B, the digest of all groups, and all links of a whole text.
+
+        The groups are text, ``a1,a2|b1;a3|b2,b3``; the last ids of each group, which
+        end together, are its link. The byte-level vocabulary spells every text; the other may not.
         """
         b_ids = self.pieces.encode(text) if text else []
-        if not text or self.b.spell(b_ids) != b" " + text.encode():
-            return 0, 0, "", b""
-        windows = self.windows
-        if len(windows) > CACHED_WINDOWS:
-            windows.clear()
-        a, b = np.array(encode_text(self.encoding, " " + text), "<u2"), np.array(b_ids, "<u2")
-        (a_places, a_before), (b_places, b_before) = self.a.spaced_tokens(a), self.b.spaced_tokens(b)
-        _, in_a, in_b = np.intersect1d(a_before, b_before, assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = [*(2 * a_places[in_a]).tolist(), 2 * len(a)], [*(2 * b_places[in_b]).tolist(), 2 * len(b)]
-        a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        groups, links = zip(*[windows[a_bytes[i:j], b_bytes[k:m]]
-                              for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])])
-        return len(a), len(b), ";".join(groups), b"".join(links)
+        if not text or b"".join([self.b_tokens[i] for i in b_ids]) != b" " + text.encode():
+            return 0, 0, "", np.empty(0, np.int32)
+        a, b = np.array(encode_text(self.encoding, " " + text), np.int32), np.array(b_ids, np.int32)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        ended = np.zeros(a_ends[-1] + 1, np.int8)
+        ended[a_ends] = 1
+        ended[b_ends] += 1
+        a_shared, b_shared = ended[a_ends] == 2, ended[b_ends] == 2
+        sizes = np.stack([np.diff(np.flatnonzero(x), prepend=-1) for x in (a_shared, b_shared)], axis=1).ravel()
+        of_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
+        groups = np.empty(len(of_b), np.int64)
+        groups[~of_b] = np.where(a_shared, self.a_last[a], self.within[a])
+        groups[of_b] = np.where(b_shared, self.b_last[b], self.within[b])
+        written = groups.tobytes().translate(None, b"\0")
+        return (len(a), len(b), hashlib.sha256(memoryview(written)[:-1]).hexdigest(),
+                (a[a_shared] << PAIR_BITS) + b[b_shared])
 
 
 @cache
@@ -129,15 +87,14 @@ def align_texts(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(ranks_path, pieces_path)
         for batch in batches:
-            found = [aligner.align(text) for text in batch["text"].to_pylist()]
-            n_a, n_b, groups, links = zip(*found) if found else ((), (), (), ())
-            ends = np.cumsum([0, *[len(x) // 4 for x in links]])
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_a": pa.array(n_a, pa.int64()), "n_b": pa.array(n_b, pa.int64()),
-                "n_groups": pa.array(np.diff(ends), pa.int64()),
-                "groups_sha256": pa.array([g and hashlib.sha256(g.encode()).hexdigest() for g in groups], pa.string()),
-                "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(links), "<i4")))})
+            for at in range(0, len(batch), ALIGNED_ROWS):
+                rows = batch.slice(at, ALIGNED_ROWS)
+                n_a, n_b, groups, links = zip(*[aligner.align(text) for text in rows["text"].to_pylist()])
+                ends = np.cumsum([0, *map(len, links)])
+                yield pa.record_batch({
+                    "doc_id": rows["doc_id"], "n_a": pa.array(n_a, pa.int64()), "n_b": pa.array(n_b, pa.int64()),
+                    "n_groups": pa.array(np.diff(ends), pa.int64()), "groups_sha256": pa.array(groups, pa.string()),
+                    "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(links)))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED_SCHEMA)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import sentencepiece
@@ -74,6 +75,20 @@ def test_no_documents(spark):
                                vocabulary_path("piece_bpe_32k.model")).count() == 0
 
 
+def test_aligner_keeps_nothing_of_a_text():
+    """Texts of ever new words leave no memory behind in a worker."""
+    aligner = ta.load_aligner(vocabulary_path("byte_bpe_50k.tiktoken"), vocabulary_path("piece_bpe_32k.model"))
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(1000)) for _ in range(20)]
+    aligner.align(texts[0])
+    tracemalloc.start()
+    for text in texts:
+        aligner.align(text)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_long_white_space():
     encoding = load_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
     for blank in (" ", "\n", " \t", "　"):
