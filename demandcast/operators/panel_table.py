@@ -45,6 +45,13 @@ class PanelTable:
     def _read(self, part: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{part}")
 
+    def _spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows dealt by ``key`` over all cores.
+
+        These tables have few bytes, which Spark would put into one task, but many files to write or windows to fill.
+        """
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, key)
+
     def counts(self) -> DataFrame:
         """Vendor counts with their ``batch`` and ``day``."""
         return self._read("counts", f"{COUNTS}, batch string, day date")
@@ -60,7 +67,7 @@ class PanelTable:
         the batch at most, whatever its number of trips.
         """
         counts = vendor_counts(trips).withColumn("day", F.to_date("hour"))
-        counts.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/counts/batch={batch}")
+        self._spread(counts, "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/counts/batch={batch}")
         touched = self.counts().where(F.col("batch") == batch).select("zone_id", "day").distinct()
         self.rebuild([r.day for r in touched.select("day").distinct().collect()])
         return touched
@@ -75,7 +82,7 @@ class PanelTable:
         self._replace_days(written.groupBy("zone_id", "day").agg(F.count(F.lit(1)).alias("rows")), "rows")
 
     def _replace_days(self, rows: DataFrame, part: str) -> None:
-        (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._spread(rows, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{self.root}/{part}"))
 
     def changes(self, batch: str) -> DataFrame:
@@ -108,5 +115,6 @@ class PanelTable:
         days = days.withColumn("first", next_reached).where(F.col("first") - F.col("through") < REACH).select(
             "zone_id", "day", "reached")
         listed = [r.day for r in days.select("day").distinct().collect()]
-        rows = self.panel().where(F.col("day").isin(listed)).join(days, ["zone_id", "day"])
-        return recent_features(rows, carry=["reached"]).where("reached").drop("reached")
+        # One row per zone and day is less than the panel has, however many trips there are.
+        rows = self.panel().where(F.col("day").isin(listed)).join(F.broadcast(days), ["zone_id", "day"])
+        return recent_features(self._spread(rows, "zone_id"), carry=["reached"]).where("reached").drop("reached")

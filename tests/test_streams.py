@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -107,3 +109,13 @@ def test_late_trip_reaches_few_days(spark, small_dir):
     assert set(own.index[at:at + 169]) <= set(got.loc[161].index)
     assert set(got.index.get_level_values(0)) == {161} and len(got) <= 168 + 3 * 24
     assert (got.fillna(-1) - full.loc[got.index].fillna(-1)).abs().max().max() < 1e-9
+
+
+def test_small_panel_is_worked_on_by_all_cores(spark, small_dir):
+    """Its few bytes do not put all files, or the windows of all zones, into one task."""
+    table = PanelTable(spark, fresh_path(spark, "spread"))
+    touched = table.merge("first", inputs.clean_trip_rows(spark, small_dir))
+    table.recent_features(touched).write.parquet(f"{table.root}/features")
+    for part in ("rows", "features"):
+        tasks = {f.name.split("-")[1] for f in Path(table.root.removeprefix("file:"), part).rglob("part-*.parquet")}
+        assert len(tasks) > 1
